@@ -104,7 +104,8 @@ def ecdf_positions(df: DataFrame, keys: Sequence[str], value: str, buckets: int
     r = value_ranks(df, keys, value, buckets)
     return r.select(
         *keys, F.col(value).cast("double").alias("value"), F.col("_n").cast("bigint").alias("n"),
-        F.explode(F.sequence(F.col("_below") + 1, F.col("_below") + F.col("_cnt"))).cast("bigint").alias("position"),
+        F.explode(F.sequence((F.col("_below") + 1).cast("bigint"),
+                             (F.col("_below") + F.col("_cnt")).cast("bigint"))).alias("position"),
     )
 
 
