@@ -15,8 +15,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from odoframe.functions.distributions import f_sf, t_p_value, t_ppf, t_quantile, t_two_sided_p
 from odoframe.operators.ranking import join_null_safe
@@ -211,26 +213,38 @@ def ols(df: DataFrame, y: str, xs: Sequence[str], group: str | None = None, leve
 
 # ---- residual checks ---------------------------------------------------------
 
-def _omnibus(n: Column, skew: Column, kurt: Column) -> tuple[Column, Column]:
-    """D'Agostino-Pearson K^2 from sample skewness and (non-excess) kurtosis; needs n >= 8."""
-    y = skew * F.sqrt(((n + 1) * (n + 3)) / (6.0 * (n - 2)))
-    beta2 = 3.0 * (n * n + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2) * (n + 5) * (n + 7) * (n + 9))
-    w2 = -1.0 + F.sqrt(2.0 * (beta2 - 1))
-    delta = 1.0 / F.sqrt(0.5 * F.log(w2))
-    alpha = F.sqrt(2.0 / (w2 - 1))
-    y = F.when(y == 0, F.lit(1.0)).otherwise(y)
-    zs = delta * F.log(y / alpha + F.sqrt(F.pow(y / alpha, 2) + 1))
-    e = 3.0 * (n - 1) / (n + 1)
-    varb2 = 24.0 * n * (n - 2) * (n - 3) / ((n + 1) * (n + 1) * (n + 3) * (n + 5))
-    xk = (kurt - e) / F.sqrt(varb2)
-    sb1 = 6.0 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9)) * F.sqrt((6.0 * (n + 3) * (n + 5)) / (n * (n - 2) * (n - 3)))
-    a = 6.0 + 8.0 / sb1 * (2.0 / sb1 + F.sqrt(1 + 4.0 / (sb1 * sb1)))
-    term1 = 1 - 2 / (9.0 * a)
-    denom = 1 + xk * F.sqrt(2 / (a - 4.0))
-    term2 = F.signum(denom) * F.pow((1 - 2.0 / a) / F.abs(denom), 1 / 3.0)
-    zk = (term1 - term2) / F.sqrt(2 / (9.0 * a))
-    k2 = zs * zs + zk * zk
-    return k2, F.exp(-k2 / 2.0)
+def omnibus_k2(n, skew, kurt):
+    """D'Agostino-Pearson K^2 from sample skewness and non-excess kurtosis (NumPy; needs n >= 8)."""
+    n = np.asarray(n, dtype=float)
+    skew = np.asarray(skew, dtype=float)
+    kurt = np.asarray(kurt, dtype=float)
+    with np.errstate(all="ignore"):
+        y = skew * np.sqrt(((n + 1) * (n + 3)) / (6.0 * (n - 2)))
+        beta2 = 3.0 * (n * n + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2) * (n + 5) * (n + 7) * (n + 9))
+        w2 = -1.0 + np.sqrt(2.0 * (beta2 - 1))
+        delta = 1.0 / np.sqrt(0.5 * np.log(w2))
+        alpha = np.sqrt(2.0 / (w2 - 1))
+        y = np.where(y == 0, 1.0, y)
+        zs = delta * np.log(y / alpha + np.sqrt((y / alpha) ** 2 + 1))
+        e = 3.0 * (n - 1) / (n + 1)
+        varb2 = 24.0 * n * (n - 2) * (n - 3) / ((n + 1) * (n + 1) * (n + 3) * (n + 5))
+        xk = (kurt - e) / np.sqrt(varb2)
+        sb1 = 6.0 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9)) * np.sqrt((6.0 * (n + 3) * (n + 5)) / (n * (n - 2) * (n - 3)))
+        a = 6.0 + 8.0 / sb1 * (2.0 / sb1 + np.sqrt(1 + 4.0 / (sb1 * sb1)))
+        term1 = 1 - 2 / (9.0 * a)
+        denom = 1 + xk * np.sqrt(2 / (a - 4.0))
+        term2 = np.sign(denom) * np.cbrt((1 - 2.0 / a) / np.abs(denom))
+        zk = (term1 - term2) / np.sqrt(2 / (9.0 * a))
+        k2 = zs * zs + zk * zk
+    return np.where(n >= 8, k2, np.nan)
+
+
+@F.pandas_udf(DoubleType())
+def _omnibus_udf(n: pd.Series, skew: pd.Series, kurt: pd.Series) -> pd.Series:
+    k2 = omnibus_k2(n.to_numpy(dtype=float, na_value=np.nan), skew.to_numpy(dtype=float, na_value=np.nan),
+                    kurt.to_numpy(dtype=float, na_value=np.nan))
+    out = pd.Series(k2, dtype="float64")
+    return out.where(np.isfinite(out), None)
 
 
 def moment_diagnostics(residuals: DataFrame, e: str, keys: Sequence[str] = ()) -> DataFrame:
@@ -241,11 +255,12 @@ def moment_diagnostics(residuals: DataFrame, e: str, keys: Sequence[str] = ()) -
     n = F.col("n").cast("double")
     ok = F.col("n") >= 3
     jb = n / 6.0 * (F.pow(F.col("skew"), 2) + F.pow(F.col("kurtosis") - 3.0, 2) / 4.0)
-    k2, k2p = _omnibus(n, F.col("skew"), F.col("kurtosis"))
+    k2 = _omnibus_udf(n, F.col("skew"), F.col("kurtosis"))
     return g.select(*keys, F.col("n").cast("bigint").alias("n"), F.when(ok, F.col("skew")).alias("skew"),
                     F.when(ok, F.col("kurtosis")).alias("kurtosis"), F.when(ok, jb).alias("jarque_bera"),
                     F.when(ok, F.exp(-jb / 2.0)).alias("jb_p_value"),
-                    F.when(F.col("n") >= 8, k2).alias("omnibus"), F.when(F.col("n") >= 8, k2p).alias("omnibus_p_value"))
+                    F.when(F.col("n") >= 8, k2).alias("omnibus")).withColumn(
+        "omnibus_p_value", F.exp(-F.col("omnibus") / 2.0))
 
 
 def durbin_watson(residuals: DataFrame, e: str, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
