@@ -11,33 +11,26 @@ from pyspark.sql import functions as F
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """One row per ordered pair (x, y), diagonal included: ``n`` and ``r``.
 
-    One aggregate computes the co-moments of every unordered pair with the
-    ``regr_*`` functions (they skip rows where either side is NULL and update
-    co-moments stably); r is NULL when n < 2 or either column is constant over
-    the pair's rows.  Avoids ``DataFrame.stat.corr``, which does not skip NULLs.
+    Each row is expanded into one (pair, x value, y value) entry per unordered
+    pair inside the scan, and a single grouped aggregate with the ``regr_*``
+    functions (they skip rows where either side is NULL and update co-moments
+    stably) folds them map-side; only one small row per pair is shuffled.
+    r is NULL when n < 2 or either column is constant over the pair's rows.
+    Avoids ``DataFrame.stat.corr``, which does not skip NULLs.
     """
     cols = list(cols)
-    aggs = []
-    pairs = []
-    for i, a in enumerate(cols):
-        for j in range(i, len(cols)):
-            b = cols[j]
-            xa, xb = F.col(f"`{a}`").cast("double"), F.col(f"`{b}`").cast("double")
-            k = len(pairs)
-            pairs.append((a, b, k))
-            aggs += [F.regr_count(xb, xa).alias(f"n{k}"), F.regr_sxx(xb, xa).alias(f"sxx{k}"),
-                     F.regr_syy(xb, xa).alias(f"syy{k}"), F.regr_sxy(xb, xa).alias(f"sxy{k}")]
-    wide = df.agg(*aggs)
-    structs = []
-    for a, b, k in pairs:
-        n = F.col(f"n{k}")
-        den = F.sqrt(F.col(f"sxx{k}") * F.col(f"syy{k}"))
-        r = F.when((n >= 2) & (F.col(f"sxx{k}") > 0) & (F.col(f"syy{k}") > 0), F.col(f"sxy{k}") / den)
-        r = F.when(r > 1.0, F.lit(1.0)).when(r < -1.0, F.lit(-1.0)).otherwise(r)
-        if a == b:
-            r = F.when(r.isNotNull(), F.lit(1.0))
-        structs.append(F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"), n.alias("n"), r.alias("r")))
-        if a != b:
-            structs.append(F.struct(F.lit(b).alias("x"), F.lit(a).alias("y"), n.alias("n"), r.alias("r")))
-    return (wide.select(F.explode(F.array(*structs)).alias("_p"))
-            .select("_p.x", "_p.y", F.col("_p.n").cast("bigint").alias("n"), "_p.r"))
+    pairs = [(a, cols[j]) for i, a in enumerate(cols) for j in range(i, len(cols))]
+    entries = F.explode(F.array(*[
+        F.struct(F.lit(k).alias("k"), F.col(f"`{a}`").cast("double").alias("a"), F.col(f"`{b}`").cast("double").alias("b"))
+        for k, (a, b) in enumerate(pairs)]))
+    g = (df.select(entries.alias("_p")).select("_p.*")
+         .groupBy("k").agg(F.regr_count("b", "a").alias("n"), F.regr_sxx("b", "a").alias("sxx"),
+                           F.regr_syy("b", "a").alias("syy"), F.regr_sxy("b", "a").alias("sxy")))
+    names = df.sparkSession.createDataFrame([(k, a, b) for k, (a, b) in enumerate(pairs)], "k int, x string, y string")
+    ok = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    r = F.when(ok, F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
+    r = F.when(F.col("x") == F.col("y"), F.when(ok, F.lit(1.0))).when(r > 1.0, F.lit(1.0)).when(
+        r < -1.0, F.lit(-1.0)).otherwise(r)
+    one = names.join(g, "k", "left").select("x", "y", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), r.alias("r"))
+    other = one.where(F.col("x") != F.col("y")).select(F.col("y").alias("x"), F.col("x").alias("y"), "n", "r")
+    return one.unionByName(other)

@@ -55,6 +55,11 @@ def trips(spark: SparkSession, tables: str) -> DataFrame:
     return tr.detect_trips(staged_pings(spark, tables))
 
 
+def written_trips(spark: SparkSession, tables: str) -> DataFrame:
+    """Trips written to the shared folder and read back, for reports that make several passes."""
+    return write_table(trips(spark, tables), run_folder(spark, "trips"))
+
+
 def daily(spark: SparkSession, tables: str) -> DataFrame:
     staged = staged_pings(spark, tables)
     return tr.daily_vehicle_stats(staged, tr.detect_trips(staged))
@@ -214,13 +219,13 @@ def trip_hour_profile(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def trip_distance_histogram(spark: SparkSession, tables: str, bins: int = 10) -> DataFrame:
-    return histogram(trips(spark, tables), "distance_meter", bins, count_name="trips").orderBy("bin")
+    return histogram(written_trips(spark, tables), "distance_meter", bins, count_name="trips").orderBy("bin")
 
 
 def trip_speed_box_stats(spark: SparkSession, tables: str) -> DataFrame:
     """Box-plot numbers of trip speed per vehicle type (the bike's smallest type id)."""
     raw = raw_pings(spark, tables)
-    t = trips(spark, tables).join(bike_attribute(raw, "vehicle_type_id"), "bike_id")
+    t = written_trips(spark, tables).join(bike_attribute(raw, "vehicle_type_id"), "bike_id")
     return box_stats(t, "meters_per_second", ["vehicle_type_id"])
 
 
