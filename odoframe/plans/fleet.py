@@ -51,8 +51,18 @@ def staged_pings(spark: SparkSession, tables: str) -> DataFrame:
     return tr.stage_pings(base_pings(spark, tables)).select(*tr.STAGED_COLUMNS)
 
 
+def written_staged(spark: SparkSession, tables: str) -> DataFrame:
+    """Staged pings written (partitioned by local date) and read back.
+
+    Trip labelling and the daily table read the staged rows more than once;
+    starting them from files keeps the staging windows from running twice
+    and bounds what a lost executor has to recompute.
+    """
+    return publish_staged(staged_pings(spark, tables), run_folder(spark, "staged_pings"))
+
+
 def trips(spark: SparkSession, tables: str) -> DataFrame:
-    return tr.detect_trips(staged_pings(spark, tables))
+    return tr.detect_trips(written_staged(spark, tables))
 
 
 def written_trips(spark: SparkSession, tables: str) -> DataFrame:
@@ -61,7 +71,7 @@ def written_trips(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def daily(spark: SparkSession, tables: str) -> DataFrame:
-    staged = staged_pings(spark, tables)
+    staged = written_staged(spark, tables)
     return tr.daily_vehicle_stats(staged, tr.detect_trips(staged))
 
 
@@ -81,7 +91,7 @@ def normalize_pings(spark: SparkSession, tables: str) -> DataFrame:
 
 def stage_pings(spark: SparkSession, tables: str) -> DataFrame:
     """Staged pings, written partitioned by local date and read back."""
-    return publish_staged(staged_pings(spark, tables), run_folder(spark, "staged_pings"))
+    return written_staged(spark, tables)
 
 
 def detect_trips(spark: SparkSession, tables: str) -> DataFrame:
