@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +11,8 @@ from odoframe.session import run_folder
 from odoframe.sources import feeds
 from odoframe.sources.tables import append_table, read_table
 
+log = logging.getLogger(__name__)
+
 
 def list_feed_urls(spark: SparkSession, tables: str) -> DataFrame:
     """Every feed each discovery document advertises in English."""
@@ -41,5 +45,5 @@ def ingest_snapshots(spark: SparkSession, tables: str) -> DataFrame:
     """Ingests every landed snapshot into a fresh ping log and returns the log."""
     out = run_folder(spark, "ingest")
     report = ingest(read_table(spark, tables, "feed_snapshots"), f"{out}/ping_log", f"{out}/quarantine")
-    print(f"raw ping log now holds {report['log_rows']} rows and {report['log_columns']} columns")
+    log.info("raw ping log now holds %d rows and %d columns", report["log_rows"], report["log_columns"])
     return spark.read.parquet(f"{out}/ping_log").select(*feeds.PING_LOG_COLUMNS)
