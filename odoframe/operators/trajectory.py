@@ -12,8 +12,8 @@ never lands in a single task: a chunk is bounded by the polling cadence
 
 The trip numbering is a running count of start pings per vehicle; it is
 computed inside the same chunks plus a per-chunk offset taken from a running
-sum over the (small) per-day start counts, which replaces the reference
-pattern of rank + self-join + running max with one window.
+sum over the (small) per-day start counts, so no rank + self-join + running
+maximum over the whole track is needed.
 
 Ordering is by the UTC instant, then by the remaining reading columns (NULLs
 first), so conflicting readings at one instant get a stable order.
@@ -139,7 +139,8 @@ def _step(a: Column, b: Column) -> tuple[Column, Column]:
     return gap, metres
 
 
-def stage_pings(base: DataFrame, tz: str = LOCAL_TZ, context: DataFrame | None = None) -> DataFrame:
+def stage_pings(base: DataFrame, tz: str = LOCAL_TZ, context: DataFrame | None = None,
+                cleaned: bool = False) -> DataFrame:
     """Clean tracks with step measures, movement flags and calendar fields.
 
     ``base`` is the output of :func:`normalize_pings`.  Drops bad coordinates
@@ -147,14 +148,19 @@ def stage_pings(base: DataFrame, tz: str = LOCAL_TZ, context: DataFrame | None =
     great-circle metres since the previous ping (implausible steps set to 0),
     start/end-of-movement flags and new-day/new-month flags.
 
-    ``context`` optionally supplies extra cleaned base rows that serve only as
-    neighbours (used by the incremental refresh); they are not returned.
+    ``context`` optionally supplies extra base rows that serve only as
+    neighbours (used by incremental upkeep); they are not returned.  With
+    ``cleaned=True`` the rows are taken as already filtered and de-duplicated.
     """
-    rows = deduplicate_readings(drop_bad_coordinates(base)).withColumn("_day", F.to_date("last_updated_ct"))
+    def prepare(df: DataFrame) -> DataFrame:
+        df = df.select(*BASE_COLUMNS) if cleaned else deduplicate_readings(drop_bad_coordinates(df))
+        return df.withColumn("_day", F.to_date("last_updated_ct"))
+
+    rows = prepare(base)
     neighbours = rows
     if context is not None:
-        ctx_rows = deduplicate_readings(drop_bad_coordinates(context)).withColumn("_day", F.to_date("last_updated_ct"))
-        neighbours = rows.unionByName(ctx_rows).distinct()
+        # First/last readings per day ignore repeats, so no de-duplication of the union is needed.
+        neighbours = rows.unionByName(prepare(context))
 
     # First and last reading of every (vehicle, day), then each day's neighbours.
     ends = neighbours.groupBy("bike_id", "_day").agg(

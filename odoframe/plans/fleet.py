@@ -108,9 +108,16 @@ def fleet_daily_report(spark: SparkSession, tables: str) -> DataFrame:
     return tr.fleet_report(daily(spark, tables), REPORT_START, REPORT_END)
 
 
-def limit_recent_pings(spark: SparkSession, tables: str) -> DataFrame:
-    """Normalized pings from the three local days before the development cut-off."""
-    return tr.limit_recent(base_pings(spark, tables), "last_updated_ct", DEV_LIMIT_AS_OF, 3, "day")
+def limit_recent_pings(spark: SparkSession, tables: str, days: int = 3) -> DataFrame:
+    """Normalized pings from the last ``days`` local days before the development cut-off.
+
+    The exact limit is on local wall-clock time; a looser bound on the raw UTC
+    text (one extra day covers any zone offset) is added first because it can
+    be pushed into the Parquet scan and skip row groups of older pings.
+    """
+    coarse = (DEV_LIMIT_AS_OF - dt.timedelta(days=days + 1)).strftime("%Y-%m-%d %H:%M:%S")
+    raw = raw_pings(spark, tables).where(F.col("last_updated") >= F.lit(coarse))
+    return tr.limit_recent(tr.normalize_pings(raw), "last_updated_ct", DEV_LIMIT_AS_OF, days, "day")
 
 
 # ---- checks on the raw log --------------------------------------------------

@@ -1,4 +1,4 @@
-"""Reference SQL for the fleet jobs, in DuckDB's dialect, over views named after the tables.
+"""SQL statements of the fleet jobs' results, in DuckDB's dialect, over views named after the tables.
 
 These state each job's result a second, independent way (whole-track windows,
 no chunking) and are what the tests compare the Spark jobs against.

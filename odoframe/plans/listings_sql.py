@@ -1,4 +1,4 @@
-"""Reference SQL for the listing jobs (DuckDB dialect, views named after the tables)."""
+"""SQL statements of the listing jobs' results (DuckDB dialect, views named after the tables), used by the tests."""
 
 _TRIM = r"regexp_replace(model, '^\s+|\s+$', '', 'g')"
 

@@ -1,4 +1,4 @@
-"""Reference SQL for the panel jobs (DuckDB dialect, views named after the tables)."""
+"""SQL statements of the panel jobs' results (DuckDB dialect, views named after the tables), used by the tests."""
 
 _P = ["wine", "beer", "vodka", "champagne", "brandy"]
 

@@ -1,4 +1,4 @@
-"""Reference SQL for the rainfall jobs (DuckDB dialect, views named after the tables)."""
+"""SQL statements of the rainfall jobs' results (DuckDB dialect, views named after the tables), used by the tests."""
 
 _M = ["JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC"]
 _T = ["ANNUAL", "JF", "MAM", "JJAS", "OND"]

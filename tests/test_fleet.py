@@ -23,10 +23,10 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, name, sql):
+def test_matches_sql_statement(spark, sf001, name, sql):
     assert_same_rows(getattr(fleet, name)(spark, sf001), sf001, sql)
 
 
 @pytest.mark.parametrize("name,sql", CASES[:5], ids=[c[0] for c in CASES[:5]])
-def test_matches_reference_sql_on_odd_rows(spark, odd, name, sql):
+def test_matches_sql_statement_on_odd_rows(spark, odd, name, sql):
     assert_same_rows(getattr(fleet, name)(spark, odd), odd, sql)

@@ -26,6 +26,6 @@ CASES = [
 
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
 @pytest.mark.parametrize("module,name,sql", CASES, ids=[c[1] for c in CASES])
-def test_matches_reference_sql(spark, request, tables, module, name, sql):
+def test_matches_sql_statement(spark, request, tables, module, name, sql):
     d = request.getfixturevalue(tables)
     assert_same_rows(getattr(module, name)(spark, d), d, sql)
