@@ -240,6 +240,23 @@ def aggregate_trips(labelled: DataFrame) -> DataFrame:
     ).withColumn("meters_per_second", safe_ratio(F.col("distance_meter"), F.col("trip_duration_second").cast("double")))
 
 
+def trip_endpoints(labelled: DataFrame) -> DataFrame:
+    """Per (vehicle, trip number): the coordinates of the trip's first and last ping."""
+    reading = F.struct(F.col("last_updated_utc").alias("utc"), *[F.col(c) for c in ORDER_TAIL])
+    ends = (labelled.where(F.col("_trip").isNotNull())
+            .groupBy("bike_id", F.col("_trip").cast("bigint").alias("bike_trip_rank"))
+            .agg(F.min(reading).alias("_a"), F.max(reading).alias("_b")))
+    return ends.select("bike_id", "bike_trip_rank",
+                       F.col("_a.lat").alias("begin_lat"), F.col("_a.lon").alias("begin_lon"),
+                       F.col("_b.lat").alias("end_lat"), F.col("_b.lon").alias("end_lon"))
+
+
+def grid_cell(coord: Column, cell_degrees: str = "0.01") -> Column:
+    """South-west corner of the grid cell holding a decimal coordinate (exact decimal arithmetic)."""
+    size = F.lit(cell_degrees).cast("decimal(10,6)")
+    return (F.floor(coord / size) * size).cast("double")
+
+
 def filter_trips(trips: DataFrame, min_m: float = MIN_TRIP_METERS, min_s: float = MIN_TRIP_SECONDS) -> DataFrame:
     """Keeps trips strictly above both limits; numbers are not renumbered."""
     return trips.where((F.col("distance_meter") > min_m) & (F.col("trip_duration_second") > min_s))

@@ -78,9 +78,13 @@ def daily(spark: SparkSession, tables: str) -> DataFrame:
 # ---- published layers -------------------------------------------------------
 
 def publish_staged(staged: DataFrame, path: str) -> DataFrame:
-    """Writes staged pings partitioned by local date, clustered by vehicle; returns them read back."""
+    """Writes staged pings partitioned by local date, clustered by vehicle; returns them read back.
+
+    Staging already leaves rows hash-distributed by (vehicle, local day), so
+    the write sorts inside tasks instead of shuffling again.
+    """
     out = staged.withColumn("local_date", F.to_date("last_updated_ct"))
-    write_partitioned(out, path, "local_date", ["bike_id"], ["last_updated_utc"])
+    write_partitioned(out, path, "local_date", ["bike_id"], ["last_updated_utc"], redistribute=False)
     return staged.sparkSession.read.parquet(path).select(*tr.STAGED_COLUMNS)
 
 
@@ -257,6 +261,39 @@ def approx_trip_speed_quantiles(spark: SparkSession, tables: str, accuracy: int
                     F.col("_q")[2].alias("p99")))
 
 
+def trip_origin_destination_cells(spark: SparkSession, tables: str) -> DataFrame:
+    """Trips per system between 0.01-degree grid cells (south-west corners), for rebalancing flows.
+
+    A trip's cells are those of its first (last stationary) and last moving
+    ping; the bike's system is its smallest system id in the raw log.
+    """
+    staged = written_staged(spark, tables)
+    labelled = tr.label_trips(staged)
+    trip_rows = tr.filter_trips(tr.aggregate_trips(labelled)).select("bike_id", "bike_trip_rank", "distance_meter")
+    ends = tr.trip_endpoints(labelled)
+    t = (trip_rows.join(ends, ["bike_id", "bike_trip_rank"])
+         .join(bike_attribute(raw_pings(spark, tables), "system_id"), "bike_id"))
+    return (t.groupBy("system_id", tr.grid_cell(F.col("begin_lat")).alias("origin_lat"),
+                      tr.grid_cell(F.col("begin_lon")).alias("origin_lon"),
+                      tr.grid_cell(F.col("end_lat")).alias("destination_lat"),
+                      tr.grid_cell(F.col("end_lon")).alias("destination_lon"))
+            .agg(F.count(F.lit(1)).cast("bigint").alias("trips"), F.avg("distance_meter").alias("mean_distance_meter")))
+
+
+def idle_hotspots(spark: SparkSession, tables: str) -> DataFrame:
+    """Idle seconds per 0.01-degree grid cell and local day: where unmoved vehicles wait.
+
+    Idle time is a staged gap of at most 300 s with no movement, counted at the
+    cell of the ping that closes the gap; ``vehicles`` counts distinct vehicles idling there.
+    """
+    staged = staged_pings(spark, tables)
+    idle = staged.where((F.col("distance_in_meter") == 0) & (F.col("time_diff_in_seconds") <= tr.MAX_GAP_SECONDS))
+    return (idle.groupBy(F.to_date("last_updated_ct").alias("day"), tr.grid_cell(F.col("lat")).alias("cell_lat"),
+                         tr.grid_cell(F.col("lon")).alias("cell_lon"))
+            .agg(F.sum("time_diff_in_seconds").cast("bigint").alias("idle_seconds"),
+                 F.count_distinct("bike_id").cast("bigint").alias("vehicles")))
+
+
 # ---- the scheduled rebuild --------------------------------------------------
 
 def rebuild_marts(raw: DataFrame, out: str, tz: str = tr.LOCAL_TZ,

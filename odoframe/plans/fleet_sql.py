@@ -259,3 +259,44 @@ CROSS JOIN (
   FROM pings
 ) AS c
 """
+
+IDLE_HOTSPOTS_SQL = f"""WITH {STAGED_PINGS_CTE}
+SELECT CAST(last_updated_ct AS DATE) AS day,
+       CAST(floor(lat / 0.01) * 0.01 AS DOUBLE) AS cell_lat, CAST(floor(lon / 0.01) * 0.01 AS DOUBLE) AS cell_lon,
+       CAST(sum(time_diff_in_seconds) AS BIGINT) AS idle_seconds, count(DISTINCT bike_id) AS vehicles
+FROM staged WHERE distance_in_meter = 0 AND time_diff_in_seconds <= 300
+GROUP BY 1, 2, 3
+"""
+
+TRIP_ORIGIN_DESTINATION_CELLS_SQL = f"""WITH {STAGED_PINGS_CTE},
+labelled AS (
+  SELECT *, sum(CASE WHEN is_start_movement THEN 1 ELSE 0 END) OVER (
+      PARTITION BY bike_id ORDER BY {_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+  FROM staged
+),
+t AS (
+  SELECT bike_id, run,
+         arg_min(lat, struct_pack(u := last_updated_utc, a := lat, o := lon, r := is_reserved, d := is_disabled,
+                                  v := vehicle_type_id, p := pricing_plan_id)) AS begin_lat,
+         arg_min(lon, struct_pack(u := last_updated_utc, a := lat, o := lon, r := is_reserved, d := is_disabled,
+                                  v := vehicle_type_id, p := pricing_plan_id)) AS begin_lon,
+         arg_max(lat, struct_pack(u := last_updated_utc, a := lat, o := lon, r := is_reserved, d := is_disabled,
+                                  v := vehicle_type_id, p := pricing_plan_id)) AS end_lat,
+         arg_max(lon, struct_pack(u := last_updated_utc, a := lat, o := lon, r := is_reserved, d := is_disabled,
+                                  v := vehicle_type_id, p := pricing_plan_id)) AS end_lon,
+         CAST(epoch(max(last_updated_utc)) - epoch(min(last_updated_utc)) AS BIGINT) AS dur,
+         coalesce(sum(distance_in_meter), 0.0) AS dist
+  FROM labelled
+  WHERE run > 0 AND (is_start_movement OR distance_in_meter > 0 OR is_end_movement)
+  GROUP BY 1, 2
+),
+bs AS (SELECT bike_id, min(system_id) AS system_id FROM pings GROUP BY 1)
+SELECT bs.system_id, CAST(floor(begin_lat / 0.01) * 0.01 AS DOUBLE) AS origin_lat,
+       CAST(floor(begin_lon / 0.01) * 0.01 AS DOUBLE) AS origin_lon,
+       CAST(floor(end_lat / 0.01) * 0.01 AS DOUBLE) AS destination_lat,
+       CAST(floor(end_lon / 0.01) * 0.01 AS DOUBLE) AS destination_lon,
+       count(*) AS trips, avg(dist) AS mean_distance_meter
+FROM t JOIN bs USING (bike_id)
+WHERE dist > 50 AND dur > 70
+GROUP BY 1, 2, 3, 4, 5
+"""

@@ -34,15 +34,18 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 
 
 def write_partitioned(df: DataFrame, path: str, partition_col: str, cluster_cols: list[str],
-                      sort_cols: list[str]) -> None:
+                      sort_cols: list[str], redistribute: bool = True) -> None:
     """Writes ``df`` partitioned by ``partition_col`` with rows clustered inside each file.
 
-    Rows are hash-distributed on (partition, cluster) so one task writes each
-    vehicle's day and files stay balanced, then sorted so readers of one
-    vehicle touch few row groups.
+    With ``redistribute`` rows are first hash-distributed on (partition,
+    cluster) so one task writes each cluster's slice of a partition; pass
+    False when ``df`` is already distributed that way (for instance by the
+    window that produced it) to save a shuffle.  Rows are sorted inside tasks
+    so readers of one cluster key touch few row groups.
     """
-    (df.repartition(partition_col, *cluster_cols)
-     .sortWithinPartitions(partition_col, *cluster_cols, *sort_cols)
+    if redistribute:
+        df = df.repartition(partition_col, *cluster_cols)
+    (df.sortWithinPartitions(partition_col, *cluster_cols, *sort_cols)
      .write.mode("overwrite").partitionBy(partition_col).parquet(path))
 
 

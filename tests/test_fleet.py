@@ -19,6 +19,8 @@ CASES = [
     ("trip_distance_histogram", fleet_sql.TRIP_DISTANCE_HISTOGRAM_SQL),
     ("trip_speed_box_stats", fleet_sql.TRIP_SPEED_BOX_STATS_SQL),
     ("column_profile_pings", fleet_sql.COLUMN_PROFILE_PINGS_SQL),
+    ("idle_hotspots", fleet_sql.IDLE_HOTSPOTS_SQL),
+    ("trip_origin_destination_cells", fleet_sql.TRIP_ORIGIN_DESTINATION_CELLS_SQL),
 ]
 
 
