@@ -79,6 +79,11 @@ def cardinality(df: DataFrame, cols: Sequence[str]) -> DataFrame:
             .orderBy("_o").drop("_o"))
 
 
+def distinct_values(df: DataFrame, col: str) -> DataFrame:
+    """The distinct values of a column (NULL included once when present)."""
+    return df.select(col).distinct()
+
+
 def value_counts(df: DataFrame, cols: Sequence[str], slice_name: str = "all") -> DataFrame:
     """Frequency of each non-NULL value per column, values as text."""
     long = df.select(F.explode(F.array(*[

@@ -15,6 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from odoframe.operators import trajectory as tr
+from odoframe.sources.tables import write_partitioned
+
+
+def _exists(spark, path: str) -> bool:
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except Exception:
+        return False
 
 
 def neighbour_context(base: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:
@@ -30,10 +39,22 @@ def neighbour_context(base: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:
     return both.select(*[F.col(f"_r.{c}").alias(c) for c in tr.BASE_COLUMNS])
 
 
+def full_build(base: DataFrame, target: str, tz: str = tr.LOCAL_TZ) -> None:
+    """Stages every row and writes the staged table partitioned by local date."""
+    staged = tr.stage_pings(base, tz).select(*tr.STAGED_COLUMNS).withColumn("local_date", F.to_date("last_updated_ct"))
+    write_partitioned(staged, target, "local_date", ["bike_id"], ["last_updated_utc"], redistribute=False)
+
+
 def refresh_staged(base: DataFrame, target: str, as_of: dt.date, days: int = 2, tz: str = tr.LOCAL_TZ,
-                   table_name: str = "staged_pings_refresh") -> None:
-    """Rewrites the local dates ``as_of - days + 1 .. as_of`` of the staged table at ``target``."""
+                   table_name: str = "staged_pings_refresh", full: bool = False) -> None:
+    """Rewrites the local dates ``as_of - days + 1 .. as_of`` of the staged table at ``target``.
+
+    The first run (no table at ``target`` yet) or ``full=True`` builds every date instead.
+    """
     spark = base.sparkSession
+    if full or not _exists(spark, target):
+        full_build(base, target, tz)
+        return
     lo = as_of - dt.timedelta(days=days - 1)
     day = F.to_date("last_updated_ct")
     rows = base.where((day >= F.lit(lo)) & (day <= F.lit(as_of)))

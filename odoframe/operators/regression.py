@@ -65,6 +65,23 @@ def line_fit(df: DataFrame, x: str, y: str, keys: Sequence[str] = (), level: flo
         F.sqrt(F.col("s2")).alias("s"), F.col("mx").alias("mean_x"), "_tq")
 
 
+def line_with_band(df: DataFrame, x: str, y: str, keys: Sequence[str] = (), level: float = 0.95) -> DataFrame:
+    """Each row with its fitted value and the half-width of the confidence band of the fitted mean.
+
+    half_width = t(level, n - 2) * s * sqrt(1/n + (x - mean_x)^2 / sxx), computed
+    from the per-group fit joined back to the rows.
+    """
+    keys = list(keys)
+    xc, yc = F.col(x).cast("double"), F.col(y).cast("double")
+    fit = line_fit(df, x, y, keys, level)
+    sxx = df.groupBy(*keys).agg(F.regr_sxx(yc, xc).alias("_sxx"))
+    params = join_null_safe(fit.select(*keys, "n", "slope", "intercept", "s", "mean_x", "_tq"), sxx, keys)
+    rows = join_null_safe(df, params, keys)
+    fitted = F.col("intercept") + F.col("slope") * xc
+    half = F.col("_tq") * F.col("s") * F.sqrt(1.0 / F.col("n") + F.pow(xc - F.col("mean_x"), 2) / F.col("_sxx"))
+    return rows.select(*df.columns, fitted.alias("fitted"), half.alias("band_half_width"))
+
+
 # ---- polynomial in one variable --------------------------------------------
 
 def polynomial_fit(df: DataFrame, x: str, y: str, order: int) -> tuple[float, list[float]]:

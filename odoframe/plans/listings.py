@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from odoframe.functions.numeric import log_positive
 from odoframe.functions.text import strip_ws
+from odoframe.operators.cleaning import nullify_where
 from odoframe.operators.correlation import correlation_matrix
 from odoframe.operators.distributions import (
     assign_tier,
@@ -48,9 +49,7 @@ def trim_models(df: DataFrame) -> DataFrame:
 
 def clean(df: DataFrame) -> DataFrame:
     """Trims model names and blanks the false fuel-economy reading of one model."""
-    t = trim_models(df)
-    return t.withColumn("mpg", F.when(F.col("model") == FALSE_MPG_MODEL, F.lit(None).cast("double"))
-                        .otherwise(F.col("mpg")))
+    return nullify_where(trim_models(df), "mpg", F.col("model") == FALSE_MPG_MODEL)
 
 
 def cleaned(spark: SparkSession, tables: str) -> DataFrame:

@@ -265,13 +265,21 @@ def panel_residual_diagnostics(spark: SparkSession, tables: str) -> DataFrame:
     return residual_checks(fit_models(model_frame(cleaned(spark, tables)))).drop("omnibus", "omnibus_p_value")
 
 
-def projection(frame: DataFrame, fits: dict, anchor: int = ANCHOR_YEAR_0, steps: int = PROJECTION_STEPS) -> DataFrame:
-    """Anchor-year regional means plus each model's squared-time coefficient times h^2."""
+def projection(frame: DataFrame, fits: dict, anchor: int = ANCHOR_YEAR_0, steps: int = PROJECTION_STEPS,
+               form: str = "shifted") -> DataFrame:
+    """Anchor-year regional means plus each model's squared-time coefficient times a time term.
+
+    ``form="shifted"`` uses h^2 with h = year_0 - anchor (the study's projection);
+    ``form="model"`` uses year_0^2 - anchor^2, the change the fitted t^2 term implies.
+    """
     spark = frame.sparkSession
     base = frame.where(F.col("year_0") == anchor).agg(F.avg("vodka").alias("bv"), F.avg("beer").alias("bb"))
     bv_beta, bb_beta = fits["vodka"].beta["year_0_sq"], fits["beer"].beta["year_0_sq"]
     years = spark.range(anchor, anchor + steps).select(F.col("id").cast("int").alias("year_0"))
-    h2 = F.pow(F.col("year_0") - anchor, 2).cast("double")
+    if form == "model":
+        h2 = (F.pow(F.col("year_0"), 2) - anchor * anchor).cast("double")
+    else:
+        h2 = F.pow(F.col("year_0") - anchor, 2).cast("double")
     return (years.withColumn("_k", F.lit(0)).join(base.withColumn("_k", F.lit(0)), "_k")
             .select("year_0", (F.col("year_0") + FIRST_YEAR).cast("int").alias("year"),
                     (F.col("bv") + F.lit(bv_beta) * h2).alias("vodka_prediction"),

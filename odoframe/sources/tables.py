@@ -27,6 +27,18 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
+def materialize(df: DataFrame, name: str, kind: str, folder: str | None = None) -> DataFrame:
+    """Publishes a layer: ``kind="view"`` registers a temporary view named ``name``;
+    ``kind="table"`` fully rebuilds ``<folder>/<name>`` and returns it read back."""
+    if kind == "view":
+        return publish_view(df, name)
+    if kind == "table":
+        if folder is None:
+            raise ValueError("a table needs a folder")
+        return write_table(df, f"{folder.rstrip('/')}/{name}")
+    raise ValueError(f"unknown kind {kind!r}")
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Fully rebuilds the table at ``path`` and returns it read back."""
     df.write.mode("overwrite").parquet(path)

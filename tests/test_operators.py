@@ -102,3 +102,25 @@ def test_normal_quantile_expression(spark):
     for r in df.collect():
         assert r["z"] == pytest.approx(statistics.NormalDist().inv_cdf(r["p"]), rel=1e-12, abs=1e-12)
     assert math.isclose(statistics.NormalDist().inv_cdf(0.975), 1.959963984540054)
+
+
+def test_small_helpers(spark):
+    from odoframe.operators.profiling import distinct_values
+    from odoframe.operators.regression import line_with_band
+    from odoframe.operators.reshape import pivot_grid
+    from odoframe.operators.resampling import normal_mean_ci
+
+    df = spark.createDataFrame([("a", 1, 1.0), ("a", 2, 3.0), ("b", 1, 2.0), ("b", None, None)],
+                               "m string, t int, v double")
+    assert sorted(r["t"] if r["t"] is not None else -1 for r in distinct_values(df, "t").collect()) == [-1, 1, 2]
+    grid = {r["m"]: (r["1"], r["2"]) for r in pivot_grid(df, "m", "t", "v", [1, 2]).collect()}
+    assert grid == {"a": (1.0, 3.0), "b": (2.0, None)}
+    ci = {r["m"]: r for r in normal_mean_ci(df, ["m"], "v").collect()}
+    assert ci["a"]["mean"] == 2.0 and ci["a"]["ci_low"] < 2.0 < ci["a"]["ci_high"]
+    assert ci["b"]["ci_low"] == ci["b"]["ci_high"] == 2.0
+    pts = spark.createDataFrame([(float(x), 2.0 * x + (0.5 if x % 2 else -0.5)) for x in range(10)], "x double, y double")
+    rows = line_with_band(pts, "x", "y").orderBy("x").collect()
+    slope, intercept = np.polyfit([r["x"] for r in rows], [r["y"] for r in rows], 1)
+    assert [r["fitted"] for r in rows] == pytest.approx([intercept + slope * r["x"] for r in rows])
+    widths = [r["band_half_width"] for r in rows]
+    assert widths[4] < widths[0] and widths[5] < widths[9]  # narrowest near the mean of x
