@@ -151,11 +151,14 @@ def normal_comparison(df: DataFrame, value: str, keys: Sequence[str] = (), ddof:
 
 
 def quantile_edges(df: DataFrame, value: str, q: int) -> list[float]:
-    """The q+1 interpolated quantile edges of a column (a q+1-element result)."""
+    """The q+1 interpolated quantile edges of a column; empty when the column has no values.
+
+    Repeated edges raise ``ValueError``, as the tiers would not be well defined.
+    """
     probs = [k / q for k in range(q + 1)]
     row = exact_quantiles(df, [], value, probs, [f"e{k}" for k in range(q + 1)]).first()
-    if row is None or row["n"] is None:
-        raise ValueError(f"no values in column {value!r} to cut into tiers")
+    if row is None or not row["n"]:
+        return []
     edges = [row[f"e{k}"] for k in range(q + 1)]
     if len(set(edges)) != len(edges):
         raise ValueError(f"bin edges must be unique: {edges}")
@@ -164,6 +167,8 @@ def quantile_edges(df: DataFrame, value: str, q: int) -> list[float]:
 
 def assign_tier(value: Column, edges: Sequence[float]) -> Column:
     """Tier 0 holds values <= e1; tier t holds e_t < v <= e_(t+1) (right-closed bins)."""
+    if not edges:
+        return F.lit(None).cast("int")
     inner = edges[1:-1]
     tier = F.lit(0)
     for e in inner:

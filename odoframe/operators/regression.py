@@ -84,16 +84,17 @@ def line_with_band(df: DataFrame, x: str, y: str, keys: Sequence[str] = (), leve
 
 # ---- polynomial in one variable --------------------------------------------
 
-def polynomial_fit(df: DataFrame, x: str, y: str, order: int) -> tuple[float, list[float]]:
+def polynomial_fit(df: DataFrame, x: str, y: str, order: int) -> tuple[float, list[float]] | None:
     """Least-squares polynomial of ``y`` in ``x`` over complete rows.
 
     Returns (centre, coefficients) for powers 0..order of (x - centre); the
-    centring keeps the normal equations well conditioned.  Two aggregate passes.
+    centring keeps the normal equations well conditioned.  Two aggregate
+    passes.  None when there are no complete rows.
     """
     rows = df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
     centre = rows.agg(F.avg(F.col(x).cast("double"))).first()[0]
     if centre is None:
-        raise ValueError("no complete rows to fit")
+        return None
     xc = F.col(x).cast("double") - F.lit(centre)
     yc = F.col(y).cast("double")
     sums = rows.agg(*[F.sum(F.pow(xc, k)).alias(f"p{k}") for k in range(2 * order + 1)],
@@ -105,7 +106,10 @@ def polynomial_fit(df: DataFrame, x: str, y: str, order: int) -> tuple[float, li
     return centre, [float(v) for v in np.linalg.solve(a, b)]
 
 
-def polynomial_value(x: Column, centre: float, coefs: Sequence[float]) -> Column:
+def polynomial_value(x: Column, centre: float | None, coefs: Sequence[float]) -> Column:
+    """The fitted polynomial at ``x``; NULL when there was nothing to fit (``centre`` None)."""
+    if centre is None:
+        return F.lit(None).cast("double")
     xc = x.cast("double") - F.lit(centre)
     acc = F.lit(0.0)
     for c in reversed(coefs):

@@ -134,6 +134,7 @@ def tiered(df: DataFrame, q: int = TIERS) -> tuple[DataFrame, list[float]]:
 
 
 def tier_table(spark: SparkSession, edges: list[float]) -> DataFrame:
+    """One row per tier with its edges; no rows when there were no values to cut."""
     return spark.createDataFrame([(t, float(edges[t]), float(edges[t + 1])) for t in range(len(edges) - 1)],
                                  "tier int, lower double, upper double")
 
@@ -206,7 +207,7 @@ def price_mileage_residuals(spark: SparkSession, tables: str) -> DataFrame:
     k = kept(spark, tables).withColumn("_x", log_positive(F.col("mileage").cast("double")))
     parts = []
     for order in (1, 2):
-        centre, coefs = polynomial_fit(k, "_x", "price", order)
+        centre, coefs = polynomial_fit(k, "_x", "price", order) or (None, [])
         fitted = polynomial_value(F.col("_x"), centre, coefs)
         parts.append(k.where(F.col("_x").isNotNull()).select(
             F.lit(order).alias("order"), "model", "mileage", "price", fitted.alias("fitted"),

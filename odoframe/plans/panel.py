@@ -179,7 +179,7 @@ def panel_polynomial_residuals(spark: SparkSession, tables: str) -> DataFrame:
     for t in ("beer", "vodka"):
         rows = s.where(F.col(t).isNotNull())
         for order in (1, 2):
-            centre, coefs = polynomial_fit(rows, "year", t, order)
+            centre, coefs = polynomial_fit(rows, "year", t, order) or (None, [])
             fitted = polynomial_value(F.col("year"), centre, coefs)
             parts.append(rows.select(F.lit(t).alias("type"), F.lit(order).alias("order"), "year", "region",
                                      F.col(t).alias("value"), fitted.alias("fitted"),
