@@ -127,6 +127,7 @@ def t_two_sided_p(t, df):
 
 
 def t_cdf(t, df):
+    """Cumulative distribution function of Student's t."""
     t = np.asarray(t, dtype=float)
     tail = 0.5 * t_two_sided_p(t, df)
     return np.where(t >= 0, 1.0 - tail, tail)
@@ -163,16 +164,19 @@ def _nan_to_none(values: np.ndarray) -> pd.Series:
 
 @F.pandas_udf(DoubleType())
 def t_p_value_udf(t: pd.Series, df: pd.Series) -> pd.Series:
+    """Arrow-batched two-sided Student-t p-values."""
     return _nan_to_none(t_two_sided_p(t.to_numpy(dtype=float, na_value=np.nan), df.to_numpy(dtype=float, na_value=np.nan)))
 
 
 @F.pandas_udf(DoubleType())
 def t_quantile_udf(p: pd.Series, df: pd.Series) -> pd.Series:
+    """Arrow-batched Student-t quantiles."""
     return _nan_to_none(t_ppf(p.to_numpy(dtype=float, na_value=np.nan), df.to_numpy(dtype=float, na_value=np.nan)))
 
 
 @F.pandas_udf(DoubleType())
 def f_p_value_udf(f: pd.Series, d1: pd.Series, d2: pd.Series) -> pd.Series:
+    """Arrow-batched upper-tail F probabilities."""
     return _nan_to_none(f_sf(f.to_numpy(dtype=float, na_value=np.nan), d1.to_numpy(dtype=float, na_value=np.nan),
                              d2.to_numpy(dtype=float, na_value=np.nan)))
 
@@ -183,8 +187,10 @@ def t_p_value(t: Column, df: Column) -> Column:
 
 
 def t_quantile(p: Column, df: Column) -> Column:
+    """Student-t quantile of ``p`` with ``df`` degrees of freedom as a Column."""
     return t_quantile_udf(p.cast("double"), df.cast("double"))
 
 
 def f_p_value(f: Column, d1: Column, d2: Column) -> Column:
+    """Upper-tail probability of the F distribution as a Column."""
     return f_p_value_udf(f.cast("double"), d1.cast("double"), d2.cast("double"))

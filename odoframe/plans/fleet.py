@@ -39,15 +39,18 @@ def _utc(spark: SparkSession) -> None:
 
 
 def raw_pings(spark: SparkSession, tables: str) -> DataFrame:
+    """The raw ping log of ``tables``, with the session pinned to UTC."""
     _utc(spark)
     return read_table(spark, tables, "pings")
 
 
 def base_pings(spark: SparkSession, tables: str) -> DataFrame:
+    """The raw ping log normalised: typed coordinates, UTC instant, local wall clock."""
     return tr.normalize_pings(raw_pings(spark, tables))
 
 
 def staged_pings(spark: SparkSession, tables: str) -> DataFrame:
+    """Clean vehicle tracks (lazy; see :func:`written_staged` for the written table)."""
     return tr.stage_pings(base_pings(spark, tables)).select(*tr.STAGED_COLUMNS)
 
 
@@ -62,6 +65,7 @@ def written_staged(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def trips(spark: SparkSession, tables: str) -> DataFrame:
+    """Trip facts from the staged pings."""
     return tr.detect_trips(written_staged(spark, tables))
 
 
@@ -71,6 +75,7 @@ def written_trips(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def daily(spark: SparkSession, tables: str) -> DataFrame:
+    """The daily per-vehicle table from staged pings and trips."""
     staged = written_staged(spark, tables)
     return tr.daily_vehicle_stats(staged, tr.detect_trips(staged))
 
@@ -109,6 +114,7 @@ def daily_vehicle_stats(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def fleet_daily_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Per local day of the report window: idle share and the day's trip totals."""
     return tr.fleet_report(daily(spark, tables), REPORT_START, REPORT_END)
 
 
@@ -138,6 +144,7 @@ def freshness(raw: DataFrame, as_of: dt.datetime, warn_s: int = FRESHNESS_WARN_S
 
 
 def source_freshness(spark: SparkSession, tables: str) -> DataFrame:
+    """Freshness grade of every feed system's raw log at the fixed check time."""
     return freshness(raw_pings(spark, tables), FRESHNESS_AS_OF)
 
 
@@ -177,6 +184,7 @@ def late_ping_report(spark: SparkSession, tables: str, tz: str = tr.LOCAL_TZ) ->
 
 
 def column_profile_pings(spark: SparkSession, tables: str) -> DataFrame:
+    """Type, rows, non-NULL and NULL counts of every raw ping column."""
     return column_profile(raw_pings(spark, tables))
 
 
@@ -240,6 +248,7 @@ def trip_hour_profile(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def trip_distance_histogram(spark: SparkSession, tables: str, bins: int = 10) -> DataFrame:
+    """Ten equal-width bins of trip distance with counts, empty bins included."""
     return histogram(written_trips(spark, tables), "distance_meter", bins, count_name="trips").orderBy("bin")
 
 
@@ -317,4 +326,5 @@ def rebuild_marts(raw: DataFrame, out: str, tz: str = tr.LOCAL_TZ,
 
 
 def rebuild_fleet_marts(spark: SparkSession, tables: str) -> DataFrame:
+    """Scheduled full rebuild of every fleet layer into a fresh folder; returns the report."""
     return rebuild_marts(raw_pings(spark, tables), run_folder(spark, "fleet_marts"))["report"]

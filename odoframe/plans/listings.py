@@ -40,10 +40,12 @@ TIERS = 8
 
 
 def raw_listings(spark: SparkSession, tables: str) -> DataFrame:
+    """The listings table as stored."""
     return read_table(spark, tables, "car_listings")
 
 
 def trim_models(df: DataFrame) -> DataFrame:
+    """Model names without leading or trailing white space of any kind."""
     return df.withColumn("model", strip_ws("model"))
 
 
@@ -53,6 +55,7 @@ def clean(df: DataFrame) -> DataFrame:
 
 
 def cleaned(spark: SparkSession, tables: str) -> DataFrame:
+    """Listings of ``tables`` after :func:`clean`."""
     return clean(raw_listings(spark, tables))
 
 
@@ -68,6 +71,7 @@ def keep_frequent(df: DataFrame, more_than: int = MIN_MODEL_ROWS) -> DataFrame:
 
 
 def kept(spark: SparkSession, tables: str) -> DataFrame:
+    """Cleaned listings of the models with enough rows to compare."""
     return keep_frequent(cleaned(spark, tables))
 
 
@@ -79,14 +83,17 @@ def clean_listings(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def describe_listings(spark: SparkSession, tables: str) -> DataFrame:
+    """Count, mean, spread, quartiles and extremes of every numeric listing column."""
     return describe(cleaned(spark, tables), NUMERIC)
 
 
 def listing_column_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Type, rows, non-NULL and NULL counts of every raw listing column."""
     return column_profile(raw_listings(spark, tables))
 
 
 def listing_cardinality(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct values of each categorical column after trimming model names."""
     return cardinality(cleaned(spark, tables), CATEGORICAL).select(
         "column_name", F.col("distinct_non_null").alias("distinct_values"))
 
@@ -100,15 +107,18 @@ def listing_value_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def listing_histograms(spark: SparkSession, tables: str) -> DataFrame:
+    """Automatic-width histograms of price, mileage, tax, fuel economy and engine size."""
     long = melt(cleaned(spark, tables), [], ["price", "mileage", "tax", "mpg", "engineSize"], "column_name", "value")
     return auto_histogram(long, "value", ["column_name"])
 
 
 def listing_price_density(spark: SparkSession, tables: str, points: int = 200) -> DataFrame:
+    """Gaussian kernel density of price on an even 200-point grid."""
     return kernel_density(cleaned(spark, tables), "price", points)
 
 
 def listing_price_ecdf_normal(spark: SparkSession, tables: str) -> DataFrame:
+    """ECDF of price and log price next to the values a fitted normal expects."""
     c = cleaned(spark, tables)
     long = c.select(F.explode(F.array(
         F.struct(F.lit("price").alias("series"), F.col("price").cast("double").alias("v")),
@@ -118,10 +128,12 @@ def listing_price_ecdf_normal(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def listing_correlations(spark: SparkSession, tables: str) -> DataFrame:
+    """Pairwise Pearson correlations of the numeric listing columns."""
     return correlation_matrix(cleaned(spark, tables), NUMERIC)
 
 
 def frequent_models(spark: SparkSession, tables: str) -> DataFrame:
+    """Models with strictly more than 500 listings."""
     return frequent(cleaned(spark, tables))
 
 
@@ -140,6 +152,7 @@ def tier_table(spark: SparkSession, edges: list[float]) -> DataFrame:
 
 
 def mileage_tiers(spark: SparkSession, tables: str) -> DataFrame:
+    """Eight quantile tiers of mileage over the frequent models: edges and row counts."""
     rows, edges = tiered(kept(spark, tables))
     counts = rows.groupBy("tier").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
     return (tier_table(spark, edges).join(counts, "tier", "left")
@@ -156,6 +169,7 @@ def median_grid(rows: DataFrame, q: int = TIERS) -> DataFrame:
 
 
 def model_tier_median_grid(spark: SparkSession, tables: str) -> DataFrame:
+    """Median price per frequent model and mileage tier, empty cells included."""
     rows, _ = tiered(kept(spark, tables))
     return median_grid(rows)
 
@@ -170,6 +184,7 @@ def retention_ranks(grid: DataFrame) -> DataFrame:
 
 
 def tier_retention_ranks(spark: SparkSession, tables: str) -> DataFrame:
+    """Each model's price kept in every higher tier, relative to its lowest tier, and its rank."""
     rows, _ = tiered(kept(spark, tables))
     return retention_ranks(median_grid(rows))
 
@@ -191,6 +206,7 @@ def value_retention(spark: SparkSession, tables: str) -> DataFrame:
 # ---- price against mileage --------------------------------------------------
 
 def price_mileage_trend(spark: SparkSession, tables: str) -> DataFrame:
+    """Least-squares lines of price on mileage and on log mileage, with their band at the mean."""
     k = kept(spark, tables).select(F.col("price").cast("double").alias("price"),
                                    F.col("mileage").cast("double").alias("mileage"),
                                    log_positive(F.col("mileage").cast("double")).alias("ln_mileage"))
@@ -204,6 +220,7 @@ def price_mileage_trend(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def price_mileage_residuals(spark: SparkSession, tables: str) -> DataFrame:
+    """Each listing's residual from degree-1 and degree-2 fits of price on log mileage."""
     k = kept(spark, tables).withColumn("_x", log_positive(F.col("mileage").cast("double")))
     parts = []
     for order in (1, 2):
@@ -216,6 +233,7 @@ def price_mileage_residuals(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def model_year_price_ci(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean price and mileage per frequent model and year, with a bootstrap interval of the price."""
     k = kept(spark, tables)
     ci = bootstrap_mean_ci(k, ["model", "year"], "price", replicates=1000)
     mil = k.groupBy("model", "year").agg(F.avg("mileage").alias("mean_mileage"))

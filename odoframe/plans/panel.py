@@ -51,6 +51,7 @@ def removal_rules() -> list:
 
 
 def late_rule():
+    """The removal of one region's wrong years, applied after the imputation."""
     return (F.col("region") == "Zaltarsky Krai") & (F.col("year") >= 2004) & (F.col("year") <= 2006)
 
 
@@ -61,28 +62,34 @@ def clean_first_rules(df: DataFrame) -> DataFrame:
 
 
 def clean(df: DataFrame) -> DataFrame:
+    """All cleaning rules: removals, the brandy imputation and the wrong-years removal."""
     return exclude_rows(clean_first_rules(df), [late_rule()])
 
 
 def raw_panel(spark: SparkSession, tables: str) -> DataFrame:
+    """The regional panel as stored."""
     return read_table(spark, tables, "region_panel")
 
 
 def cleaned(spark: SparkSession, tables: str) -> DataFrame:
+    """The panel of ``tables`` after :func:`clean`."""
     return clean(raw_panel(spark, tables))
 
 
 def scaled(df: DataFrame) -> DataFrame:
+    """Every product converted to litres of pure alcohol."""
     return scale_columns(df, ALCOHOL_FACTORS)
 
 
 # ---- cleaning and profiles --------------------------------------------------
 
 def clean_panel(spark: SparkSession, tables: str) -> DataFrame:
+    """The cleaned panel, written as a table and read back."""
     return write_table(cleaned(spark, tables), run_folder(spark, "clean_panel"))
 
 
 def panel_coverage_by_region(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows and non-NULL counts of each product per region, with the year span."""
     raw = raw_panel(spark, tables)
     cov = coverage_by_group(raw, ["region"], PRODUCTS)
     years = raw.groupBy("region").agg(F.min("year").alias("first_year"), F.max("year").alias("last_year"))
@@ -91,30 +98,37 @@ def panel_coverage_by_region(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def panel_missingness_patterns(spark: SparkSession, tables: str) -> DataFrame:
+    """Which products are missing together per region, with rows and year span."""
     return missingness(raw_panel(spark, tables), ["region"], PRODUCTS, "year")
 
 
 def panel_cardinality(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct values per panel column, with and without the missing value."""
     return cardinality(raw_panel(spark, tables), ["year", "region"] + PRODUCTS)
 
 
 def describe_panel(spark: SparkSession, tables: str) -> DataFrame:
+    """Count, mean, spread, quartiles and extremes of every numeric panel column."""
     return describe(raw_panel(spark, tables), ["year"] + PRODUCTS)
 
 
 def long_form(df: DataFrame) -> DataFrame:
+    """One row per panel row and product (NULL values kept)."""
     return melt(df.select("year", "region", *PRODUCTS), ["year", "region"], PRODUCTS, "type", "value")
 
 
 def panel_long(spark: SparkSession, tables: str) -> DataFrame:
+    """The cleaned panel in long form."""
     return long_form(cleaned(spark, tables))
 
 
 def panel_scaled_long(spark: SparkSession, tables: str) -> DataFrame:
+    """The cleaned panel scaled to pure alcohol, in long form."""
     return long_form(scaled(cleaned(spark, tables)))
 
 
 def panel_box_stats(spark: SparkSession, tables: str) -> DataFrame:
+    """Box-plot numbers per product over the cleaned panel."""
     return box_stats(panel_long(spark, tables), "value", ["type"])
 
 
@@ -145,14 +159,17 @@ def outlier_context(df: DataFrame, suspects_per_product: dict[str, int]) -> Data
 
 
 def panel_outlier_context(spark: SparkSession, tables: str) -> DataFrame:
+    """Each product's top suspects with their region's whole series."""
     return outlier_context(clean_first_rules(raw_panel(spark, tables)), SUSPECTS_PER_PRODUCT)
 
 
 def panel_correlations(spark: SparkSession, tables: str) -> DataFrame:
+    """Pairwise Pearson correlations of year and the five products."""
     return correlation_matrix(cleaned(spark, tables), ["year"] + PRODUCTS)
 
 
 def panel_ecdf_normal(spark: SparkSession, tables: str) -> DataFrame:
+    """ECDF of each product, raw and transformed, next to a fitted normal (population sd)."""
     c = cleaned(spark, tables)
     series = [(p, F.col(p)) for p in PRODUCTS] + [
         ("sqrt_wine", rescale(F.col("wine"), 0.5)),
@@ -164,16 +181,19 @@ def panel_ecdf_normal(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def panel_yearly_mean_ci(spark: SparkSession, tables: str) -> DataFrame:
+    """Yearly mean of each product with a 95% bootstrap interval."""
     return bootstrap_mean_ci(panel_long(spark, tables), ["type", "year"], "value", replicates=1000)
 
 
 def panel_vodka_vs_rest(spark: SparkSession, tables: str) -> DataFrame:
+    """Least-squares line of the non-vodka total on vodka."""
     c = cleaned(spark, tables).withColumn("no_vodka", row_total(["wine", "beer", "champagne", "brandy"]))
     fit = line_fit(c, "vodka", "no_vodka")
     return fit.select("n", "slope", "intercept", "r_squared", F.col("slope_se").alias("slope_std_error"))
 
 
 def panel_polynomial_residuals(spark: SparkSession, tables: str) -> DataFrame:
+    """Residuals of scaled beer and vodka from degree-1 and degree-2 year trends."""
     s = scaled(cleaned(spark, tables))
     parts = []
     for t in ("beer", "vodka"):
@@ -207,6 +227,7 @@ def bootstrap_difference(df: DataFrame, a: str, b: str, replicates: int = 10000,
 
 
 def panel_bootstrap_difference(spark: SparkSession, tables: str) -> DataFrame:
+    """How often scaled vodka's 2016 mean beats beer's over 10,000 bootstrap replicates."""
     s = scaled(cleaned(spark, tables)).where(F.col("year") == BOOTSTRAP_YEAR)
     return bootstrap_difference(s, "vodka", "beer")
 
@@ -228,6 +249,7 @@ MODELS = {
 
 
 def fit_models(frame: DataFrame) -> dict:
+    """Both rival fixed-effects models (vodka and beer) over a model frame."""
     return {name: ols(frame, y, xs, group="region", keep=["year"]) for name, (y, xs) in MODELS.items()}
 
 
@@ -240,14 +262,17 @@ def _with_model(fits: dict, attr: str) -> DataFrame:
 
 
 def panel_fixed_effects_fit(spark: SparkSession, tables: str) -> DataFrame:
+    """Every coefficient of both fixed-effects models with its inference."""
     return _with_model(fit_models(model_frame(cleaned(spark, tables))), "coefficients")
 
 
 def panel_fit_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Size, explained variance, F test and information criteria of both models."""
     return _with_model(fit_models(model_frame(cleaned(spark, tables))), "summary")
 
 
 def residual_checks(fits: dict) -> DataFrame:
+    """Skew, kurtosis, Jarque-Bera, Durbin-Watson and omnibus of each model's residuals."""
     spark = next(iter(fits.values())).summary.sparkSession
     rows = []
     for name, fit in fits.items():
@@ -262,6 +287,7 @@ def residual_checks(fits: dict) -> DataFrame:
 
 
 def panel_residual_diagnostics(spark: SparkSession, tables: str) -> DataFrame:
+    """Residual checks of both fixed-effects models."""
     return residual_checks(fit_models(model_frame(cleaned(spark, tables)))).drop("omnibus", "omnibus_p_value")
 
 
@@ -288,11 +314,13 @@ def projection(frame: DataFrame, fits: dict, anchor: int = ANCHOR_YEAR_0, steps:
 
 
 def panel_projection(spark: SparkSession, tables: str) -> DataFrame:
+    """Twelve-year projections of scaled vodka and beer regional means."""
     frame = model_frame(cleaned(spark, tables))
     return projection(frame, fit_models(frame))
 
 
 def first_crossover(proj: DataFrame) -> DataFrame:
+    """First projected year in which beer exceeds vodka (NULL if never)."""
     first = proj.agg(F.min(F.when(F.col("beer_prediction") > F.col("vodka_prediction"), F.col("year_0")))
                      .alias("crossover_year_0"))
     return first.select(F.col("crossover_year_0").cast("int"),
@@ -300,6 +328,7 @@ def first_crossover(proj: DataFrame) -> DataFrame:
 
 
 def panel_first_crossover(spark: SparkSession, tables: str) -> DataFrame:
+    """First projected year in which beer's regional mean exceeds vodka's."""
     return first_crossover(panel_projection(spark, tables))
 
 
@@ -315,4 +344,5 @@ def forecast(raw: DataFrame, out: str) -> DataFrame:
 
 
 def panel_forecast(spark: SparkSession, tables: str) -> DataFrame:
+    """Whole panel job into a fresh folder; returns the projection and which product leads."""
     return forecast(raw_panel(spark, tables), run_folder(spark, "panel_forecast"))

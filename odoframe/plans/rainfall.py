@@ -36,6 +36,7 @@ SAMPLE_START, SAMPLE_STOP, SAMPLE_STEP = 1901, 2017, 20
 
 
 def calendar(spark: SparkSession, tables: str) -> DataFrame:
+    """The rainfall calendar as stored."""
     return read_table(spark, tables, "rain_calendar")
 
 
@@ -59,31 +60,38 @@ def monthly_series(df: DataFrame) -> DataFrame:
 
 
 def with_month_number(series: DataFrame) -> DataFrame:
+    """Adds the calendar month number (1-12) of each monthly row."""
     return series.withColumn("month", F.month("YEAR_MONTH"))
 
 
 def rain_monthly_series(spark: SparkSession, tables: str) -> DataFrame:
+    """The calendar as a dated monthly series."""
     return monthly_series(calendar(spark, tables))
 
 
 def season_long(df: DataFrame) -> DataFrame:
+    """The stored annual and seasonal totals in long form."""
     return melt(df.select("SUBDIVISION", "YEAR", *TOTALS), ["SUBDIVISION", "YEAR"], TOTALS, "METRICS", "VALUE")
 
 
 def rain_season_long(spark: SparkSession, tables: str) -> DataFrame:
+    """The stored annual and seasonal totals in long form."""
     return season_long(calendar(spark, tables))
 
 
 def month_profile(df: DataFrame, replicates: int = 1000) -> DataFrame:
+    """Mean rainfall per subdivision and calendar month with a bootstrap interval."""
     series = with_month_number(monthly_series(df))
     return bootstrap_mean_ci(series, ["SUBDIVISION", "month"], "VALUE", replicates=replicates)
 
 
 def rain_month_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean rainfall per subdivision and calendar month with a 95% bootstrap interval."""
     return month_profile(calendar(spark, tables))
 
 
 def rain_sampled_years_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Monthly profile (count and mean across subdivisions) of every twentieth year."""
     series = with_month_number(monthly_series(calendar(spark, tables)))
     return (series.where(every_nth_period("YEAR", SAMPLE_START, SAMPLE_STOP, SAMPLE_STEP) & F.col("VALUE").isNotNull())
             .groupBy("YEAR", "month").agg(F.count(F.lit(1)).cast("bigint").alias("n"),
@@ -106,18 +114,22 @@ def season_consistency(df: DataFrame) -> DataFrame:
 
 
 def rain_season_consistency(spark: SparkSession, tables: str) -> DataFrame:
+    """Every stored total that differs from the sum of its months."""
     return season_consistency(calendar(spark, tables))
 
 
 def describe_rainfall(spark: SparkSession, tables: str) -> DataFrame:
+    """Count, mean, spread, quartiles and extremes of every numeric calendar column."""
     return describe(calendar(spark, tables), ["YEAR"] + MONTHS + TOTALS)
 
 
 def rain_correlations(spark: SparkSession, tables: str) -> DataFrame:
+    """Pairwise Pearson correlations of year, the months and the stored totals."""
     return correlation_matrix(calendar(spark, tables), ["YEAR"] + MONTHS + TOTALS)
 
 
 def rain_histograms(spark: SparkSession, tables: str) -> DataFrame:
+    """Automatic-width histograms of monthly values and of each stored total."""
     c = calendar(spark, tables)
     parts = [F.struct(F.lit("monthly").alias("series"), F.col(m).cast("double").alias("v")) for m in MONTHS]
     parts += [F.struct(F.lit(t).alias("series"), F.col(t).cast("double").alias("v")) for t in TOTALS]
@@ -131,6 +143,7 @@ TRANSFORMED_TOTALS = [("ANNUAL^0.5", "ANNUAL", 0.5), ("JF^0.5", "JF", 0.5), ("ln
 
 
 def rain_ecdf_normal(spark: SparkSession, tables: str) -> DataFrame:
+    """Per subdivision, ECDFs of transformed totals next to a fitted normal."""
     c = calendar(spark, tables)
     parts = []
     for name, col, power in TRANSFORMED_TOTALS:
@@ -151,10 +164,12 @@ def annual_trend(df: DataFrame) -> DataFrame:
 
 
 def rain_annual_trend_ols(spark: SparkSession, tables: str) -> DataFrame:
+    """Per subdivision, least squares of annual rainfall on year with inference."""
     return annual_trend(calendar(spark, tables))
 
 
 def trend_residuals(df: DataFrame) -> DataFrame:
+    """Each calendar row's residual from its subdivision's annual trend line."""
     fit = line_fit(df, "YEAR", "ANNUAL", ["SUBDIVISION"]).select("SUBDIVISION", "slope", "intercept")
     rows = df.where(F.col("YEAR").isNotNull() & F.col("ANNUAL").isNotNull()).join(fit, "SUBDIVISION")
     return rows.select("SUBDIVISION", "YEAR", "ANNUAL",
@@ -162,6 +177,7 @@ def trend_residuals(df: DataFrame) -> DataFrame:
 
 
 def trend_diagnostics(df: DataFrame) -> DataFrame:
+    """Per subdivision, residual checks of the annual trend (with the omnibus test)."""
     res = trend_residuals(df)
     mom = moment_diagnostics(res, "residual", ["SUBDIVISION"])
     dw = durbin_watson(res, "residual", ["SUBDIVISION"], ["YEAR", "ANNUAL"])
@@ -170,6 +186,7 @@ def trend_diagnostics(df: DataFrame) -> DataFrame:
 
 
 def rain_trend_diagnostics(spark: SparkSession, tables: str) -> DataFrame:
+    """Per subdivision, skew, kurtosis, Jarque-Bera and Durbin-Watson of the trend residuals."""
     return trend_diagnostics(calendar(spark, tables)).drop("omnibus", "omnibus_p_value")
 
 
@@ -183,4 +200,5 @@ def seasonal_trend_job(df: DataFrame, out: str) -> DataFrame:
 
 
 def seasonal_trend(spark: SparkSession, tables: str) -> DataFrame:
+    """Whole rainfall job into a fresh folder; returns each subdivision's trend summary."""
     return seasonal_trend_job(calendar(spark, tables), run_folder(spark, "seasonal_trend"))

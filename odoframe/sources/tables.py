@@ -9,10 +9,10 @@ job cuts its lineage, so a lost executor never recomputes the whole chain.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of table ``name`` inside ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
@@ -82,7 +82,3 @@ def append_table(df: DataFrame, path: str) -> tuple[int, int]:
     df.write.mode("append").parquet(path)
     target = df.sparkSession.read.parquet(path)
     return target.count(), len(target.columns)
-
-
-def with_local_date(df: DataFrame, ts_col: str, name: str = "local_date") -> DataFrame:
-    return df.withColumn(name, F.to_date(ts_col))

@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from odoframe.operators import trajectory as tr
 from odoframe.streaming.pings import RAW_PING_SCHEMA
