@@ -193,12 +193,31 @@ def approx_daily_active_vehicles(spark: SparkSession, tables: str, tz: str = tr.
     """Distinct vehicles per (system, local day) from mergeable HLL sketches.
 
     A sketch of 2^14 buckets keeps the error near 1% on large days and stores
-    small days exactly; per-day sketches can be unioned for longer rollups.
+    small days exactly; the same per-day sketches serve longer rollups
+    (see :func:`weekly_active_vehicles`).
     """
-    raw = tr.drop_bad_coordinates(raw_pings(spark, tables))
+    sketches = daily_vehicle_sketches(raw_pings(spark, tables), tz, lg_k)
+    return sketches.select("system_id", "day", F.hll_sketch_estimate("sketch").cast("bigint").alias("vehicles"))
+
+
+def daily_vehicle_sketches(raw: DataFrame, tz: str = tr.LOCAL_TZ, lg_k: int = 14) -> DataFrame:
+    """Per (system, local day): a mergeable HLL sketch of the vehicles reporting valid positions.
+
+    Stored once, the sketches answer distinct-vehicle questions over any set of
+    days by union, without reading the ping log again.
+    """
+    valid = tr.drop_bad_coordinates(raw)
     day = local_date(utc_instant("last_updated"), tz)
-    return (raw.groupBy("system_id", day.alias("day"))
-            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("bike_id", lg_k)).cast("bigint").alias("vehicles")))
+    return valid.groupBy("system_id", day.alias("day")).agg(F.hll_sketch_agg("bike_id", lg_k).alias("sketch"))
+
+
+def weekly_active_vehicles(spark: SparkSession, tables: str) -> DataFrame:
+    """Approximate distinct vehicles per system and week (weeks start on Monday), from unioned day sketches."""
+    sketches = daily_vehicle_sketches(raw_pings(spark, tables))
+    week = F.date_trunc("week", F.col("day")).cast("date")
+    return (sketches.groupBy("system_id", week.alias("week_start"))
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("bigint").alias("vehicles"),
+                 F.count(F.lit(1)).cast("bigint").alias("days")))
 
 
 # ---- reports built on the marts ---------------------------------------------

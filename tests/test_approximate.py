@@ -151,3 +151,18 @@ def test_rain_histograms_follow_the_width_rule(spark, sf001):
         counts, _ = np.histogram(v, bins=np.linspace(v.min(), v.max(), bins + 1))
         g = got[got.series == name].sort_values("bin")
         assert list(g["rows"]) == list(counts), name
+
+
+def test_weekly_active_vehicles_from_sketches(spark, sf001):
+    got = {(r["system_id"], r["week_start"]): r for r in fleet.weekly_active_vehicles(spark, sf001).collect()}
+    _, exact = duck(sf001, """
+        WITH v AS (SELECT system_id, bike_id,
+                          CAST(timezone('America/Chicago', CAST(last_updated || '+00' AS TIMESTAMPTZ)) AS DATE) AS day
+                   FROM pings WHERE lat IS NOT NULL AND lon IS NOT NULL AND lat <> 0 AND lon <> 0)
+        SELECT system_id, CAST(date_trunc('week', day) AS DATE), count(DISTINCT bike_id), count(DISTINCT day)
+        FROM v GROUP BY 1, 2""")
+    assert len(got) == len(exact)
+    for system, week, n, days in exact:
+        r = got[(system, week)]
+        assert r["days"] == days
+        assert r["vehicles"] == n if n < 100 else abs(r["vehicles"] - n) <= 0.05 * n
