@@ -111,3 +111,12 @@ WITH k AS (SELECT model, mileage, price, ln(mileage) AS x FROM {_KEPT}),
 f AS (SELECT regr_slope(price, x) AS b, regr_intercept(price, x) AS a FROM k)
 SELECT 1 AS "order", model, mileage, price, a + b * x AS fitted, price - (a + b * x) AS residual FROM k, f
 """
+
+# Gaussian kernel density of price on 200 even points, bandwidth s * n^(-1/5).
+PRICE_DENSITY_SQL = f"""
+WITH p AS (SELECT CAST(price AS DOUBLE) AS v FROM {_CLEAN}),
+s AS (SELECT count(*) AS n, stddev_samp(v) * pow(count(*), -0.2) AS h, min(v) AS lo, max(v) AS hi FROM p),
+x AS (SELECT CAST(range AS INTEGER) AS k, lo + range * (hi - lo) / 199.0 AS x, n, h FROM range(200), s)
+SELECT k, x, sum(exp(-0.5 * pow((x - v) / h, 2))) / (n * h * sqrt(2 * pi())) AS density
+FROM x, p GROUP BY k, x, n, h
+"""
