@@ -10,7 +10,9 @@ over the staged folder, which also empties a date that has no rows any more.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,7 +48,7 @@ def full_build(base: DataFrame, target: str, tz: str = tr.LOCAL_TZ) -> None:
 
 
 def refresh_staged(base: DataFrame, target: str, as_of: dt.date, days: int = 2, tz: str = tr.LOCAL_TZ,
-                   table_name: str = "staged_pings_refresh", full: bool = False) -> None:
+                   table_name: str | None = None, full: bool = False) -> None:
     """Rewrites the local dates ``as_of - days + 1 .. as_of`` of the staged table at ``target``.
 
     The first run (no table at ``target`` yet) or ``full=True`` builds every date instead.
@@ -55,12 +57,15 @@ def refresh_staged(base: DataFrame, target: str, as_of: dt.date, days: int = 2,
     if full or not _exists(spark, target):
         full_build(base, target, tz)
         return
+    table_name = table_name or f"staged_refresh_{uuid.uuid4().hex[:12]}"
+    rows_view = f"{table_name}_rows"
     lo = as_of - dt.timedelta(days=days - 1)
     day = F.to_date("last_updated_ct")
     rows = base.where((day >= F.lit(lo)) & (day <= F.lit(as_of)))
     staged = tr.stage_pings(rows, tz, context=neighbour_context(base, lo, as_of)).select(*tr.STAGED_COLUMNS)
-    staged = staged.withColumn("local_date", F.to_date("last_updated_ct"))
-    staged.createOrReplaceTempView("_staged_refresh_rows")
+    # Each refreshed date is inserted separately; stage the range once for all of them.
+    staged = staged.withColumn("local_date", F.to_date("last_updated_ct")).persist(StorageLevel.MEMORY_AND_DISK)
+    staged.createOrReplaceTempView(rows_view)
     spark.sql(f"DROP TABLE IF EXISTS {table_name}")
     spark.catalog.createTable(table_name, path=target, source="parquet")
     spark.sql(f"ALTER TABLE {table_name} RECOVER PARTITIONS")
@@ -68,6 +73,8 @@ def refresh_staged(base: DataFrame, target: str, as_of: dt.date, days: int = 2,
     for i in range(days):
         d = (lo + dt.timedelta(days=i)).isoformat()
         spark.sql(f"INSERT OVERWRITE TABLE {table_name} PARTITION (local_date = DATE'{d}') "
-                  f"SELECT {cols} FROM _staged_refresh_rows WHERE local_date = DATE'{d}' "
+                  f"SELECT {cols} FROM {rows_view} WHERE local_date = DATE'{d}' "
                   f"DISTRIBUTE BY bike_id SORT BY bike_id, last_updated_utc")
     spark.sql(f"DROP TABLE IF EXISTS {table_name}")
+    spark.catalog.dropTempView(rows_view)
+    staged.unpersist()
