@@ -1,4 +1,4 @@
-"""Hand-built vehicle tracks that pin down each staging and trip rule."""
+"""Hand-built vehicle tracks that pin down each staging and trip rule (all pings are made up for the test)."""
 
 import datetime as dt
 
