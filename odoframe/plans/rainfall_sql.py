@@ -41,3 +41,29 @@ RAIN_CORRELATIONS_SQL = " UNION ALL ".join(
     f"AND var_pop(CASE WHEN {b} IS NOT NULL THEN {a} END) > 0 AND var_pop(CASE WHEN {a} IS NOT NULL THEN {b} END) > 0 "
     f"THEN {'1.0' if a == b else f'corr({a}, {b})'} END AS r FROM rain_calendar"
     for a in _COLS for b in _COLS)
+
+# Residual checks of each subdivision's least-squares line of ANNUAL on YEAR.
+RAIN_TREND_DIAGNOSTICS_SQL = """
+WITH f AS (SELECT SUBDIVISION, regr_slope(ANNUAL, YEAR) AS b, regr_intercept(ANNUAL, YEAR) AS a,
+                  regr_count(ANNUAL, YEAR) AS n, var_pop(CASE WHEN ANNUAL IS NOT NULL THEN YEAR END) AS vx
+           FROM rain_calendar GROUP BY 1),
+r AS (SELECT c.SUBDIVISION, c.YEAR, c.ANNUAL,
+             CASE WHEN f.n >= 3 AND f.vx > 0 THEN c.ANNUAL - (f.a + f.b * c.YEAR) END AS e
+      FROM rain_calendar c JOIN f USING (SUBDIVISION) WHERE c.YEAR IS NOT NULL AND c.ANNUAL IS NOT NULL),
+m AS (SELECT SUBDIVISION, avg(e) AS me FROM r GROUP BY 1),
+mm AS (SELECT r.SUBDIVISION, count(*) AS n, avg(pow(e - me, 2)) AS m2, avg(pow(e - me, 3)) AS m3,
+              avg(pow(e - me, 4)) AS m4, sum(e * e) AS ss
+       FROM r JOIN m USING (SUBDIVISION) GROUP BY 1),
+d AS (SELECT SUBDIVISION, sum(pow(e - pe, 2)) AS num
+      FROM (SELECT SUBDIVISION, e, lag(e) OVER (PARTITION BY SUBDIVISION ORDER BY YEAR, ANNUAL) AS pe FROM r)
+      GROUP BY 1),
+k AS (SELECT mm.*, d.num,
+             CASE WHEN n >= 3 AND m2 > 0 THEN m3 / pow(m2, 1.5) END AS skew,
+             CASE WHEN n >= 3 AND m2 > 0 THEN m4 / pow(m2, 2) END AS kurtosis
+      FROM mm JOIN d USING (SUBDIVISION))
+SELECT SUBDIVISION, n, skew, kurtosis,
+       n / 6.0 * (pow(skew, 2) + pow(kurtosis - 3, 2) / 4) AS jarque_bera,
+       exp(-(n / 6.0 * (pow(skew, 2) + pow(kurtosis - 3, 2) / 4)) / 2) AS jb_p_value,
+       CASE WHEN ss > 0 THEN num / ss END AS durbin_watson
+FROM k
+"""

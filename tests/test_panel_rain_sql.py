@@ -21,6 +21,7 @@ CASES = [
     (rainfall, "rain_season_consistency", rainfall_sql.RAIN_SEASON_CONSISTENCY_SQL),
     (rainfall, "describe_rainfall", rainfall_sql.RAIN_SUMMARY_SQL),
     (rainfall, "rain_correlations", rainfall_sql.RAIN_CORRELATIONS_SQL),
+    (rainfall, "rain_trend_diagnostics", rainfall_sql.RAIN_TREND_DIAGNOSTICS_SQL),
 ]
 
 
