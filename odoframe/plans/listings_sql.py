@@ -1,5 +1,7 @@
 """SQL statements of the listing jobs' results (DuckDB dialect, views named after the tables), used by the tests."""
 
+from odoframe.plans.shared_sql import auto_histogram_sql, quadratic_fit_sql
+
 _TRIM = r"regexp_replace(model, '^\s+|\s+$', '', 'g')"
 
 # Cleaned listings: trimmed model names, false fuel-economy reading blanked.
@@ -120,3 +122,17 @@ x AS (SELECT CAST(range AS INTEGER) AS k, lo + range * (hi - lo) / 199.0 AS x, n
 SELECT k, x, sum(exp(-0.5 * pow((x - v) / h, 2))) / (n * h * sqrt(2 * pi())) AS density
 FROM x, p GROUP BY k, x, n, h
 """
+
+LISTING_HISTOGRAMS_SQL = auto_histogram_sql(
+    " UNION ALL ".join(f"SELECT '{c}' AS column_name, {c} AS v FROM {_CLEAN}"
+                       for c in ["price", "mileage", "tax", "mpg", "engineSize"]), series="column_name")
+
+_LOG_KEPT = f"(SELECT model, mileage, price, ln(mileage) AS x FROM {_KEPT})"
+PRICE_MILEAGE_RESIDUALS_SQL = f"""
+WITH k AS {_LOG_KEPT},
+f1 AS (SELECT regr_intercept(price, x) AS a, regr_slope(price, x) AS b FROM k),
+f2 AS ({quadratic_fit_sql("SELECT * FROM k", "x", "price")})
+SELECT 1 AS "order", model, mileage, price, a + b * x AS fitted, price - (a + b * x) AS residual FROM k, f1
+UNION ALL
+SELECT 2, model, mileage, price, b0 + b1 * x + b2 * x * x, price - (b0 + b1 * x + b2 * x * x) FROM k, f2
+"""

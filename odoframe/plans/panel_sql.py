@@ -1,5 +1,7 @@
 """SQL statements of the panel jobs' results (DuckDB dialect, views named after the tables), used by the tests."""
 
+from odoframe.plans.shared_sql import quadratic_fit_sql
+
 _P = ["wine", "beer", "vodka", "champagne", "brandy"]
 
 _FIRST_RULES = """
@@ -88,3 +90,15 @@ SELECT n, CASE WHEN n >= 3 AND sxx > 0 THEN slope END AS slope, CASE WHEN n >= 3
        CASE WHEN n >= 3 AND sxx > 0 THEN sqrt((syy - slope * sxy) / (n - 2) / sxx) END AS slope_std_error
 FROM s
 """
+
+_SCALED = f"(SELECT year, region, beer * 0.05 AS beer, vodka * 0.4 AS vodka FROM {_CLEAN})"
+PANEL_POLYNOMIAL_RESIDUALS_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS type, 1 AS "order", year, region, {t} AS value, a + b * year AS fitted,
+               {t} - (a + b * year) AS residual
+        FROM {_SCALED} s, (SELECT regr_intercept({t}, year) AS a, regr_slope({t}, year) AS b FROM {_SCALED}) f
+        WHERE {t} IS NOT NULL
+        UNION ALL
+        SELECT '{t}', 2, year, region, {t}, b0 + b1 * year + b2 * year * year,
+               {t} - (b0 + b1 * year + b2 * year * year)
+        FROM {_SCALED} s, ({quadratic_fit_sql(f"SELECT * FROM {_SCALED}", "year", t)}) f
+        WHERE {t} IS NOT NULL""" for t in ("beer", "vodka"))

@@ -1,5 +1,7 @@
 """SQL statements of the rainfall jobs' results (DuckDB dialect, views named after the tables), used by the tests."""
 
+from odoframe.plans.shared_sql import auto_histogram_sql
+
 _M = ["JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC"]
 _T = ["ANNUAL", "JF", "MAM", "JJAS", "OND"]
 
@@ -67,3 +69,7 @@ SELECT SUBDIVISION, n, skew, kurtosis,
        CASE WHEN ss > 0 THEN num / ss END AS durbin_watson
 FROM k
 """
+
+RAIN_HISTOGRAMS_SQL = auto_histogram_sql(
+    " UNION ALL ".join([f"SELECT 'monthly' AS series, {m} AS v FROM rain_calendar" for m in _M]
+                       + [f"SELECT '{t}' AS series, {t} AS v FROM rain_calendar" for t in _T]))

@@ -31,3 +31,11 @@ def test_matches_sql_statement_on_odd_rows(spark, odd, name, sql):
 def test_order_one_residuals(spark, sf001):
     df = listings.price_mileage_residuals(spark, sf001).where("`order` = 1")
     assert_same_rows(df, sf001, listings_sql.PRICE_MILEAGE_RESIDUALS_ORDER1_SQL, rel=1e-6, abs_=1e-4)
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_histograms_and_residuals(spark, request, tables):
+    d = request.getfixturevalue(tables)
+    assert_same_rows(listings.listing_histograms(spark, d), d, listings_sql.LISTING_HISTOGRAMS_SQL, rel=1e-9)
+    assert_same_rows(listings.price_mileage_residuals(spark, d), d, listings_sql.PRICE_MILEAGE_RESIDUALS_SQL,
+                     rel=1e-6, abs_=1e-4)

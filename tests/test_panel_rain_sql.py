@@ -30,3 +30,16 @@ CASES = [
 def test_matches_sql_statement(spark, request, tables, module, name, sql):
     d = request.getfixturevalue(tables)
     assert_same_rows(getattr(module, name)(spark, d), d, sql)
+
+
+MORE = [
+    (rainfall, "rain_histograms", rainfall_sql.RAIN_HISTOGRAMS_SQL, 1e-9),
+    (panel, "panel_polynomial_residuals", panel_sql.PANEL_POLYNOMIAL_RESIDUALS_SQL, 1e-6),
+]
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+@pytest.mark.parametrize("module,name,sql,rel", MORE, ids=[c[1] for c in MORE])
+def test_more_statements(spark, request, tables, module, name, sql, rel):
+    d = request.getfixturevalue(tables)
+    assert_same_rows(getattr(module, name)(spark, d), d, sql, rel=rel, abs_=1e-6)
