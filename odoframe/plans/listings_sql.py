@@ -1,6 +1,6 @@
 """SQL statements of the listing jobs' results (DuckDB dialect, views named after the tables), used by the tests."""
 
-from odoframe.plans.shared_sql import auto_histogram_sql, quadratic_fit_sql
+from odoframe.plans.shared_sql import auto_histogram_sql, ecdf_normal_sql, quadratic_fit_sql
 
 _TRIM = r"regexp_replace(model, '^\s+|\s+$', '', 'g')"
 
@@ -136,3 +136,7 @@ SELECT 1 AS "order", model, mileage, price, a + b * x AS fitted, price - (a + b
 UNION ALL
 SELECT 2, model, mileage, price, b0 + b1 * x + b2 * x * x, price - (b0 + b1 * x + b2 * x * x) FROM k, f2
 """
+
+PRICE_ECDF_NORMAL_SQL = ecdf_normal_sql(
+    f"SELECT 'price' AS series, price AS v FROM {_CLEAN} "
+    f"UNION ALL SELECT 'ln_price', CASE WHEN price > 0 THEN ln(price) END FROM {_CLEAN}", ["series"], 1, "n")

@@ -1,6 +1,6 @@
 """SQL statements of the panel jobs' results (DuckDB dialect, views named after the tables), used by the tests."""
 
-from odoframe.plans.shared_sql import quadratic_fit_sql
+from odoframe.plans.shared_sql import ecdf_normal_sql, quadratic_fit_sql
 
 _P = ["wine", "beer", "vodka", "champagne", "brandy"]
 
@@ -102,3 +102,10 @@ PANEL_POLYNOMIAL_RESIDUALS_SQL = " UNION ALL ".join(
                {t} - (b0 + b1 * year + b2 * year * year)
         FROM {_SCALED} s, ({quadratic_fit_sql(f"SELECT * FROM {_SCALED}", "year", t)}) f
         WHERE {t} IS NOT NULL""" for t in ("beer", "vodka"))
+
+PANEL_ECDF_NORMAL_SQL = ecdf_normal_sql(
+    " UNION ALL ".join([f"SELECT '{p}' AS series, {p} AS v FROM {_CLEAN}" for p in _P]
+                       + [f"SELECT 'sqrt_wine', CASE WHEN wine >= 0 THEN sqrt(wine) END FROM {_CLEAN}",
+                          f"SELECT 'log_champagne', CASE WHEN champagne > 0 THEN ln(champagne) END FROM {_CLEAN}",
+                          f"SELECT 'log_brandy', CASE WHEN brandy > 0 THEN ln(brandy) END FROM {_CLEAN}"]),
+    ["series"], 0, "n")

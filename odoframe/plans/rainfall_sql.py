@@ -1,6 +1,6 @@
 """SQL statements of the rainfall jobs' results (DuckDB dialect, views named after the tables), used by the tests."""
 
-from odoframe.plans.shared_sql import auto_histogram_sql
+from odoframe.plans.shared_sql import auto_histogram_sql, ecdf_normal_sql
 
 _M = ["JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC"]
 _T = ["ANNUAL", "JF", "MAM", "JJAS", "OND"]
@@ -73,3 +73,12 @@ FROM k
 RAIN_HISTOGRAMS_SQL = auto_histogram_sql(
     " UNION ALL ".join([f"SELECT 'monthly' AS series, {m} AS v FROM rain_calendar" for m in _M]
                        + [f"SELECT '{t}' AS series, {t} AS v FROM rain_calendar" for t in _T]))
+
+RAIN_ECDF_NORMAL_SQL = ecdf_normal_sql(
+    " UNION ALL ".join([
+        "SELECT SUBDIVISION, 'ANNUAL^0.5' AS series, CASE WHEN ANNUAL >= 0 THEN sqrt(ANNUAL) END AS v FROM rain_calendar",
+        "SELECT SUBDIVISION, 'JF^0.5', CASE WHEN JF >= 0 THEN sqrt(JF) END FROM rain_calendar",
+        "SELECT SUBDIVISION, 'ln MAM', CASE WHEN MAM > 0 THEN ln(MAM) END FROM rain_calendar",
+        "SELECT SUBDIVISION, 'JJAS^0.75', CASE WHEN JJAS >= 0 THEN pow(JJAS, 0.75) END FROM rain_calendar",
+        "SELECT SUBDIVISION, 'OND^1.5', pow(OND, 1.5) FROM rain_calendar"]),
+    ["SUBDIVISION", "series"], 1, "n+1")

@@ -1,5 +1,45 @@
 """SQL building blocks shared by the jobs' SQL statements (DuckDB dialect)."""
 
+from odoframe.functions.distributions import _A, _B, _C, _D, _E, _F
+
+
+def _horner(coefs, r: str) -> str:
+    acc = repr(coefs[0])
+    for c in coefs[1:]:
+        acc = f"({acc}) * ({r}) + {c!r}"
+    return acc
+
+
+def norm_ppf_sql(p: str) -> str:
+    """Standard normal quantile of the SQL expression ``p`` (Wichura's AS 241), NULL outside (0, 1)."""
+    q = f"(({p}) - 0.5)"
+    rc = f"(0.180625 - {q} * {q})"
+    rt = f"sqrt(-ln(least({p}, 1 - ({p}))))"
+    central = f"{q} * ({_horner(_A, rc)}) / ({_horner(_B, rc)})"
+    near = f"({_horner(_C, rt + ' - 1.6')}) / ({_horner(_D, rt + ' - 1.6')})"
+    far = f"({_horner(_E, rt + ' - 5.0')}) / ({_horner(_F, rt + ' - 5.0')})"
+    tail = f"(CASE WHEN {rt} <= 5.0 THEN {near} ELSE {far} END)"
+    return (f"(CASE WHEN ({p}) <= 0 OR ({p}) >= 1 THEN NULL WHEN abs({q}) <= 0.425 THEN {central} "
+            f"WHEN {q} < 0 THEN -{tail} ELSE {tail} END)")
+
+
+def ecdf_normal_sql(values: str, keys: list[str], ddof: int, ecdf_denominator: str) -> str:
+    """Sorted values per group with their ECDF and the value a fitted normal expects at i/(n+1).
+
+    ``values`` is a query with the ``keys`` columns and a value column ``v``.
+    """
+    k = ", ".join(keys)
+    sd = "stddev_samp(v)" if ddof == 1 else "stddev_pop(v)"
+    den = "m.n" if ecdf_denominator == "n" else "(m.n + 1)"
+    return f"""
+WITH s AS (SELECT {k}, CAST(v AS DOUBLE) AS v FROM ({values}) WHERE v IS NOT NULL),
+m AS (SELECT {k}, count(*) AS n, avg(v) AS mean, {sd} AS sd FROM s GROUP BY {k}),
+r AS (SELECT {k}, v, row_number() OVER (PARTITION BY {k} ORDER BY v) AS position FROM s)
+SELECT {", ".join("r." + c for c in keys)}, r.position, r.v AS value, r.position / {den} AS ecdf,
+       m.mean + m.sd * {norm_ppf_sql("r.position / (m.n + 1.0)")} AS normal_value
+FROM r JOIN m USING ({k})
+"""
+
 
 def auto_histogram_sql(values: str, series: str = "series", value: str = "v", count_name: str = "rows") -> str:
     """Automatic-width histogram of ``values`` (a query with ``series`` and ``value`` columns).

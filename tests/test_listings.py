@@ -39,3 +39,4 @@ def test_histograms_and_residuals(spark, request, tables):
     assert_same_rows(listings.listing_histograms(spark, d), d, listings_sql.LISTING_HISTOGRAMS_SQL, rel=1e-9)
     assert_same_rows(listings.price_mileage_residuals(spark, d), d, listings_sql.PRICE_MILEAGE_RESIDUALS_SQL,
                      rel=1e-6, abs_=1e-4)
+    assert_same_rows(listings.listing_price_ecdf_normal(spark, d), d, listings_sql.PRICE_ECDF_NORMAL_SQL, rel=1e-9)

@@ -35,6 +35,8 @@ def test_matches_sql_statement(spark, request, tables, module, name, sql):
 MORE = [
     (rainfall, "rain_histograms", rainfall_sql.RAIN_HISTOGRAMS_SQL, 1e-9),
     (panel, "panel_polynomial_residuals", panel_sql.PANEL_POLYNOMIAL_RESIDUALS_SQL, 1e-6),
+    (panel, "panel_ecdf_normal", panel_sql.PANEL_ECDF_NORMAL_SQL, 1e-9),
+    (rainfall, "rain_ecdf_normal", rainfall_sql.RAIN_ECDF_NORMAL_SQL, 1e-9),
 ]
 
 
