@@ -300,3 +300,38 @@ FROM t JOIN bs USING (bike_id)
 WHERE dist > 50 AND dur > 70
 GROUP BY 1, 2, 3, 4, 5
 """
+
+# The trip table again, numbered the long way: rank the start pings, join the ranks back to every
+# ping, and carry the latest rank forward with a running maximum.
+TRIPS_BY_RANKED_STARTS_SQL = f"""WITH {STAGED_PINGS_CTE},
+ranked AS (
+  SELECT bike_id, last_updated_utc, lat, lon, is_reserved, is_disabled, vehicle_type_id, pricing_plan_id,
+         rank() OVER (PARTITION BY bike_id ORDER BY {_ORDER}) AS start_rank
+  FROM staged WHERE is_start_movement
+),
+joined AS (
+  SELECT s.*, r.start_rank
+  FROM staged s LEFT JOIN ranked r
+    ON s.bike_id = r.bike_id AND s.last_updated_utc = r.last_updated_utc AND s.lat = r.lat AND s.lon = r.lon
+   AND s.is_reserved IS NOT DISTINCT FROM r.is_reserved AND s.is_disabled IS NOT DISTINCT FROM r.is_disabled
+   AND s.vehicle_type_id IS NOT DISTINCT FROM r.vehicle_type_id
+   AND s.pricing_plan_id IS NOT DISTINCT FROM r.pricing_plan_id
+),
+labelled AS (
+  SELECT *, max(start_rank) OVER (PARTITION BY bike_id ORDER BY {_ORDER}
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+  FROM joined
+),
+t AS (
+  SELECT bike_id, CAST(run AS BIGINT) AS bike_trip_rank,
+         arg_min(last_updated_ct, last_updated_utc) AS trip_begin_ct,
+         arg_max(last_updated_ct, last_updated_utc) AS trip_end_ct,
+         CAST(epoch(max(last_updated_utc)) - epoch(min(last_updated_utc)) AS BIGINT) AS trip_duration_second,
+         coalesce(sum(distance_in_meter), 0.0) AS distance_meter
+  FROM labelled
+  WHERE run IS NOT NULL AND (is_start_movement OR distance_in_meter > 0 OR is_end_movement)
+  GROUP BY 1, 2
+)
+SELECT *, CASE WHEN trip_duration_second <> 0 THEN distance_meter / trip_duration_second END AS meters_per_second
+FROM t WHERE distance_meter > 50 AND trip_duration_second > 70
+"""

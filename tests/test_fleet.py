@@ -32,3 +32,9 @@ def test_matches_sql_statement(spark, sf001, name, sql):
 @pytest.mark.parametrize("name,sql", CASES[:5], ids=[c[0] for c in CASES[:5]])
 def test_matches_sql_statement_on_odd_rows(spark, odd, name, sql):
     assert_same_rows(getattr(fleet, name)(spark, odd), odd, sql)
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_running_count_equals_ranked_starts_with_running_max(spark, request, tables):
+    d = request.getfixturevalue(tables)
+    assert_same_rows(fleet.trips(spark, d), d, fleet_sql.TRIPS_BY_RANKED_STARTS_SQL)
