@@ -44,7 +44,7 @@ def neighbour_context(base: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:
 def full_build(base: DataFrame, target: str, tz: str = tr.LOCAL_TZ) -> None:
     """Stages every row and writes the staged table partitioned by local date."""
     staged = tr.stage_pings(base, tz).select(*tr.STAGED_COLUMNS).withColumn("local_date", F.to_date("last_updated_ct"))
-    write_partitioned(staged, target, "local_date", ["bike_id"], ["last_updated_utc"], redistribute=False)
+    write_partitioned(staged, target, "local_date", ["bike_id"], ["last_updated_utc"], redistribute="range")
 
 
 def refresh_staged(base: DataFrame, target: str, as_of: dt.date, days: int = 2, tz: str = tr.LOCAL_TZ,

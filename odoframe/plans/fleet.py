@@ -85,11 +85,12 @@ def daily(spark: SparkSession, tables: str) -> DataFrame:
 def publish_staged(staged: DataFrame, path: str) -> DataFrame:
     """Writes staged pings partitioned by local date, clustered by vehicle; returns them read back.
 
-    Staging already leaves rows hash-distributed by (vehicle, local day), so
-    the write sorts inside tasks instead of shuffling again.
+    Rows are range-partitioned on (local date, vehicle) first, so each task
+    writes one or two dates and the number of files stays near the number of
+    tasks plus dates rather than their product.
     """
     out = staged.withColumn("local_date", F.to_date("last_updated_ct"))
-    write_partitioned(out, path, "local_date", ["bike_id"], ["last_updated_utc"], redistribute=False)
+    write_partitioned(out, path, "local_date", ["bike_id"], ["last_updated_utc"], redistribute="range")
     return staged.sparkSession.read.parquet(path).select(*tr.STAGED_COLUMNS)
 
 

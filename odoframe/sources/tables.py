@@ -46,16 +46,19 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 
 
 def write_partitioned(df: DataFrame, path: str, partition_col: str, cluster_cols: list[str],
-                      sort_cols: list[str], redistribute: bool = True) -> None:
+                      sort_cols: list[str], redistribute: str = "range") -> None:
     """Writes ``df`` partitioned by ``partition_col`` with rows clustered inside each file.
 
-    With ``redistribute`` rows are first hash-distributed on (partition,
-    cluster) so one task writes each cluster's slice of a partition; pass
-    False when ``df`` is already distributed that way (for instance by the
-    window that produced it) to save a shuffle.  Rows are sorted inside tasks
-    so readers of one cluster key touch few row groups.
+    ``redistribute="range"`` range-partitions rows on (partition, cluster) so
+    each task holds a contiguous slice and writes files for one or two
+    partition values: the file count stays near tasks + partitions instead of
+    tasks x partitions.  ``"hash"`` hash-distributes on the same columns;
+    ``"none"`` keeps the input distribution.  Rows are sorted inside tasks so
+    readers of one cluster key touch few row groups.
     """
-    if redistribute:
+    if redistribute == "range":
+        df = df.repartitionByRange(partition_col, *cluster_cols)
+    elif redistribute == "hash":
         df = df.repartition(partition_col, *cluster_cols)
     (df.sortWithinPartitions(partition_col, *cluster_cols, *sort_cols)
      .write.mode("overwrite").partitionBy(partition_col).parquet(path))
