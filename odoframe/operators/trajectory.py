@@ -114,7 +114,7 @@ def deduplicate_readings(df: DataFrame) -> DataFrame:
     return df.select(*BASE_COLUMNS).distinct()
 
 
-def _reading(prefix: str = "") -> Column:
+def _reading() -> Column:
     """The ordering tuple of a ping, plus the values neighbours need."""
     return F.struct(
         F.col("last_updated_utc").alias("utc"),
