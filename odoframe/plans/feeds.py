@@ -7,7 +7,7 @@ import logging
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from odoframe.session import run_folder
+from odoframe.session import run_folder, use_utc
 from odoframe.sources import feeds
 from odoframe.sources.tables import append_table, read_table
 
@@ -16,11 +16,13 @@ log = logging.getLogger(__name__)
 
 def list_feed_urls(spark: SparkSession, tables: str) -> DataFrame:
     """Every feed each discovery document advertises in English."""
+    use_utc(spark)
     return feeds.list_feeds(read_table(spark, tables, "feed_directory"), "en")
 
 
 def resolve_status_feed(spark: SparkSession, tables: str) -> DataFrame:
     """Each discovery document's free-vehicle-status url (NULL when it lists none)."""
+    use_utc(spark)
     return feeds.resolve_feed(read_table(spark, tables, "feed_directory"))
 
 
@@ -43,6 +45,7 @@ def ingest(docs: DataFrame, log_path: str, quarantine_path: str) -> dict:
 
 def ingest_snapshots(spark: SparkSession, tables: str) -> DataFrame:
     """Ingests every landed snapshot into a fresh ping log and returns the log."""
+    use_utc(spark)
     out = run_folder(spark, "ingest")
     report = ingest(read_table(spark, tables, "feed_snapshots"), f"{out}/ping_log", f"{out}/quarantine")
     log.info("raw ping log now holds %d rows and %d columns", report["log_rows"], report["log_columns"])

@@ -20,7 +20,7 @@ from odoframe.functions.time import local_date, local_midnight_instant, utc_inst
 from odoframe.operators import trajectory as tr
 from odoframe.operators.distributions import box_stats, histogram
 from odoframe.operators.profiling import column_profile
-from odoframe.session import run_folder
+from odoframe.session import run_folder, use_utc
 from odoframe.sources.tables import publish_view, read_table, write_partitioned, write_table
 
 # Report window of the fleet report, local dates, end excluded.
@@ -34,13 +34,9 @@ FRESHNESS_ERROR_S = 7200
 DEV_LIMIT_AS_OF = dt.datetime(2022, 11, 16, 12, 0, 0)
 
 
-def _utc(spark: SparkSession) -> None:
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-
-
 def raw_pings(spark: SparkSession, tables: str) -> DataFrame:
     """The raw ping log of ``tables``, with the session pinned to UTC."""
-    _utc(spark)
+    use_utc(spark)
     return read_table(spark, tables, "pings")
 
 

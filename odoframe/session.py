@@ -25,6 +25,12 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None) -> Spar
     )
 
 
+def use_utc(spark: SparkSession) -> None:
+    """Pins the session time zone to UTC: instants are read, formatted and compared in UTC."""
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 

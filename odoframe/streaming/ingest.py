@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from odoframe.session import use_utc
 from odoframe.sources import feeds
 
 
@@ -18,6 +19,7 @@ def start_snapshot_ingest(spark: SparkSession, landing: str, log_path: str, quar
                           checkpoint: str, available_now: bool = True,
                           files_per_trigger: int | None = None) -> list[StreamingQuery]:
     """Starts the ping-log and quarantine streams over JSON-lines files in ``landing``."""
+    use_utc(spark)
     reader = spark.readStream.schema(feeds.LANDED_SNAPSHOT)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
