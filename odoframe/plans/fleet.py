@@ -217,6 +217,22 @@ def weekly_active_vehicles(spark: SparkSession, tables: str) -> DataFrame:
                  F.count(F.lit(1)).cast("bigint").alias("days")))
 
 
+def hourly_available_vehicles(spark: SparkSession, tables: str, tz: str = tr.LOCAL_TZ) -> DataFrame:
+    """Per system, local day and hour: distinct vehicles reported free to rent (not reserved, not disabled).
+
+    Counts come from the cleaned readings (valid coordinates, repeats removed);
+    a reading with an unknown status is not counted as available.
+    """
+    raw = raw_pings(spark, tables)
+    readings = tr.deduplicate_readings(tr.drop_bad_coordinates(tr.normalize_pings(raw, tz)))
+    free = readings.where((F.col("is_reserved") == F.lit(False)) & (F.col("is_disabled") == F.lit(False)))
+    systems = bike_attribute(raw, "system_id")
+    return (free.join(systems, "bike_id")
+            .groupBy("system_id", F.to_date("last_updated_ct").alias("day"),
+                     F.hour("last_updated_ct").alias("hour"))
+            .agg(F.count_distinct("bike_id").cast("bigint").alias("available_vehicles")))
+
+
 # ---- reports built on the marts ---------------------------------------------
 
 def bike_attribute(raw: DataFrame, column: str) -> DataFrame:

@@ -335,3 +335,16 @@ t AS (
 SELECT *, CASE WHEN trip_duration_second <> 0 THEN distance_meter / trip_duration_second END AS meters_per_second
 FROM t WHERE distance_meter > 50 AND trip_duration_second > 70
 """
+
+HOURLY_AVAILABLE_VEHICLES_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT * FROM ({NORMALIZED_PINGS_SQL})
+  WHERE lat IS NOT NULL AND lon IS NOT NULL AND lat <> 0 AND lon <> 0
+),
+bs AS (SELECT bike_id, min(system_id) AS system_id FROM pings GROUP BY 1)
+SELECT bs.system_id, CAST(r.last_updated_ct AS DATE) AS day, CAST(hour(r.last_updated_ct) AS INTEGER) AS hour,
+       count(DISTINCT r.bike_id) AS available_vehicles
+FROM r JOIN bs USING (bike_id)
+WHERE r.is_reserved = false AND r.is_disabled = false
+GROUP BY 1, 2, 3
+"""

@@ -317,6 +317,30 @@ def panel_projection(spark: SparkSession, tables: str) -> DataFrame:
     return projection(frame, fit_models(frame))
 
 
+def region_projection(frame: DataFrame, fits: dict, anchor: int = ANCHOR_YEAR_0,
+                      steps: int = PROJECTION_STEPS) -> DataFrame:
+    """Per region: its anchor-year scaled vodka and beer plus each model's squared-time term.
+
+    The region's anchor-year value is the mean of its non-NULL rows that year
+    (repeats counted); years follow the shifted form h = year_0 - anchor.
+    """
+    base = (frame.where((F.col("year_0") == anchor) & F.col("region").isNotNull())
+            .groupBy("region").agg(F.avg("vodka").alias("bv"), F.avg("beer").alias("bb")))
+    bv_beta, bb_beta = fits["vodka"].beta["year_0_sq"], fits["beer"].beta["year_0_sq"]
+    rows = base.withColumn("year_0", F.explode(F.sequence(F.lit(anchor), F.lit(anchor + steps - 1))))
+    h2 = F.pow(F.col("year_0") - anchor, 2).cast("double")
+    out = rows.select("region", "year_0", (F.col("year_0") + FIRST_YEAR).cast("int").alias("year"),
+                      (F.col("bv") + F.lit(bv_beta) * h2).alias("vodka_prediction"),
+                      (F.col("bb") + F.lit(bb_beta) * h2).alias("beer_prediction"))
+    return out.withColumn("beer_leads", F.col("beer_prediction") > F.col("vodka_prediction"))
+
+
+def panel_region_forecast(spark: SparkSession, tables: str) -> DataFrame:
+    """Per region and projected year: scaled vodka and beer from the region's 2016 level, and which leads."""
+    frame = model_frame(cleaned(spark, tables))
+    return region_projection(frame, fit_models(frame))
+
+
 def first_crossover(proj: DataFrame) -> DataFrame:
     """First projected year in which beer exceeds vodka (NULL if never)."""
     first = proj.agg(F.min(F.when(F.col("beer_prediction") > F.col("vodka_prediction"), F.col("year_0")))

@@ -21,6 +21,7 @@ CASES = [
     ("column_profile_pings", fleet_sql.COLUMN_PROFILE_PINGS_SQL),
     ("idle_hotspots", fleet_sql.IDLE_HOTSPOTS_SQL),
     ("trip_origin_destination_cells", fleet_sql.TRIP_ORIGIN_DESTINATION_CELLS_SQL),
+    ("hourly_available_vehicles", fleet_sql.HOURLY_AVAILABLE_VEHICLES_SQL),
 ]
 
 

@@ -159,3 +159,21 @@ def test_bootstrap_difference_near_normal_approximation(spark, sf001):
     se = math.sqrt(v.var(ddof=0) / len(v) + b.var(ddof=0) / len(b))
     assert r["observed_difference"] == pytest.approx(d)
     assert abs(r["pct_vodka_ahead"] - 100 * statistics.NormalDist().cdf(d / se)) <= 1.5
+
+
+def test_region_forecast_is_consistent_with_the_mean_forecast(spark, sf001):
+    rows = panel.panel_region_forecast(spark, sf001).toPandas()
+    frame = panel.model_frame(panel.cleaned(spark, sf001)).toPandas()
+    base = frame[(frame.year_0 == 18) & frame.region.notna()].groupby("region")[["vodka", "beer"]].mean()
+    proj = panel.panel_projection(spark, sf001).toPandas().set_index("year_0")
+    bv = proj.loc[19, "vodka_prediction"] - proj.loc[18, "vodka_prediction"]
+    for region, g in rows.groupby("region"):
+        g = g.set_index("year_0")
+        assert list(g.index) == list(range(18, 30))
+        if not np.isnan(base.loc[region, "vodka"]):
+            assert g.loc[18, "vodka_prediction"] == pytest.approx(base.loc[region, "vodka"])
+            # Same squared-time slope as the regional-mean projection.
+            assert g.loc[19, "vodka_prediction"] - g.loc[18, "vodka_prediction"] == pytest.approx(bv)
+        known = g["beer_prediction"].notna() & g["vodka_prediction"].notna()
+        assert (g.loc[known, "beer_leads"] == (g.loc[known, "beer_prediction"] > g.loc[known, "vodka_prediction"])).all()
+        assert g.loc[~known, "beer_leads"].isna().all()  # unknown when a region has no 2016 value
