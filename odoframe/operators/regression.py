@@ -159,6 +159,8 @@ def ols(df: DataFrame, y: str, xs: Sequence[str], group: str | None = None, leve
     aggs += [F.sum(xt[i] * yt).alias(f"xy_{i}") for i in range(k)]
     s = dm.agg(*aggs).first()
     n, groups = int(s["n"]), int(s["G"])
+    if n == 0:
+        raise ValueError(f"no complete rows to fit {y} on {xs}")
     xtx = np.zeros((k, k))
     for i in range(k):
         for j in range(i, k):

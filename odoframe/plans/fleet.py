@@ -87,7 +87,8 @@ def publish_staged(staged: DataFrame, path: str) -> DataFrame:
     """
     out = staged.withColumn("local_date", F.to_date("last_updated_ct"))
     write_partitioned(out, path, "local_date", ["bike_id"], ["last_updated_utc"], redistribute="range")
-    return staged.sparkSession.read.parquet(path).select(*tr.STAGED_COLUMNS)
+    # Read with the known schema: a log without valid pings writes no files to infer it from.
+    return staged.sparkSession.read.schema(out.schema).parquet(path).select(*tr.STAGED_COLUMNS)
 
 
 def normalize_pings(spark: SparkSession, tables: str) -> DataFrame:
