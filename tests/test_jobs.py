@@ -69,3 +69,14 @@ def test_plans_stay_distributed(spark, sf0001, job):
     plan = executed_plan(job(spark, sf0001))
     assert "BatchEvalPython" not in plan  # no row-at-a-time Python UDF
     assert not re.search(r"Exchange SinglePartition", plan)
+
+
+def test_empty_log_gives_empty_layers(spark):
+    from odoframe.streaming.pings import empty_raw
+
+    out = tempfile.mkdtemp(prefix="empty-marts-")
+    layers = fleet.rebuild_marts(empty_raw(spark), out)
+    for name in ("staged", "trips", "daily", "report", "source_freshness"):
+        assert layers[name].count() == 0, name
+    assert layers["report"].columns == ["day", "day_label", "active_time_perc", "trip_count", "trip_duration_second",
+                                        "trip_distance_meter"]
