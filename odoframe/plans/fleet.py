@@ -51,13 +51,15 @@ def staged_pings(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def written_staged(spark: SparkSession, tables: str) -> DataFrame:
-    """Staged pings written (partitioned by local date) and read back.
+    """Staged pings written to the shared folder as an intermediate table and read back.
 
     Trip labelling and the daily table read the staged rows more than once;
     starting them from files keeps the staging windows from running twice
-    and bounds what a lost executor has to recompute.
+    and bounds what a lost executor has to recompute.  As an intermediate it
+    is written as it comes out of the windows, without the published layout
+    of :func:`publish_staged`.
     """
-    return publish_staged(staged_pings(spark, tables), run_folder(spark, "staged_pings"))
+    return write_table(staged_pings(spark, tables), run_folder(spark, "staged_scratch"))
 
 
 def trips(spark: SparkSession, tables: str) -> DataFrame:
@@ -97,8 +99,8 @@ def normalize_pings(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def stage_pings(spark: SparkSession, tables: str) -> DataFrame:
-    """Staged pings, written partitioned by local date and read back."""
-    return written_staged(spark, tables)
+    """Staged pings, published partitioned by local date and read back."""
+    return publish_staged(staged_pings(spark, tables), run_folder(spark, "staged_pings"))
 
 
 def detect_trips(spark: SparkSession, tables: str) -> DataFrame:
