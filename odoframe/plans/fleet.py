@@ -87,10 +87,14 @@ def publish_staged(staged: DataFrame, path: str) -> DataFrame:
     writes one or two dates and the number of files stays near the number of
     tasks plus dates rather than their product.
     """
-    out = staged.withColumn("local_date", F.to_date("last_updated_ct"))
+    spark = staged.sparkSession
+    # Range partitioning samples its input first; sampling written rows is a cheap scan,
+    # while sampling the lazy staging plan would run all its windows twice.
+    rows = write_table(staged, run_folder(spark, "staged_scratch"))
+    out = rows.withColumn("local_date", F.to_date("last_updated_ct"))
     write_partitioned(out, path, "local_date", ["bike_id"], ["last_updated_utc"], redistribute="range")
     # Read with the known schema: a log without valid pings writes no files to infer it from.
-    return staged.sparkSession.read.schema(out.schema).parquet(path).select(*tr.STAGED_COLUMNS)
+    return spark.read.schema(out.schema).parquet(path).select(*tr.STAGED_COLUMNS)
 
 
 def normalize_pings(spark: SparkSession, tables: str) -> DataFrame:
