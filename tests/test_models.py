@@ -177,3 +177,30 @@ def test_region_forecast_is_consistent_with_the_mean_forecast(spark, sf001):
         known = g["beer_prediction"].notna() & g["vodka_prediction"].notna()
         assert (g.loc[known, "beer_leads"] == (g.loc[known, "beer_prediction"] > g.loc[known, "vodka_prediction"])).all()
         assert g.loc[~known, "beer_leads"].isna().all()  # unknown when a region has no 2016 value
+
+
+def test_omnibus_statistic_behaves_like_chi_square(spark):
+    from odoframe.operators.regression import moment_diagnostics
+
+    rng = np.random.default_rng(11)
+    normal = rng.normal(size=2000)
+    skewed = rng.exponential(size=2000)
+    df = spark.createDataFrame([("normal", float(v)) for v in normal] + [("skewed", float(v)) for v in skewed],
+                               "g string, e double")
+    got = {r["g"]: r for r in moment_diagnostics(df, "e", ["g"]).collect()}
+    assert got["normal"]["omnibus"] < 13.8 and got["normal"]["omnibus_p_value"] > 0.001
+    assert got["skewed"]["omnibus"] > 100 and got["skewed"]["omnibus_p_value"] < 1e-10
+    c = skewed - skewed.mean()
+    assert got["skewed"]["skew"] == pytest.approx((c ** 3).mean() / (c ** 2).mean() ** 1.5, rel=1e-9)
+    assert got["skewed"]["kurtosis"] == pytest.approx((c ** 4).mean() / (c ** 2).mean() ** 2, rel=1e-9)
+
+
+def test_residual_omnibus_rows(spark, sf001):
+    from odoframe.plans import diagnostics
+
+    rows = diagnostics.residual_omnibus_test(spark, sf001).collect()
+    sources = {r["source"] for r in rows}
+    assert sources == {"region_panel", "rain_calendar"}
+    assert {r["model"] for r in rows if r["source"] == "region_panel"} == {"vodka", "beer"}
+    for r in rows:
+        assert r["omnibus"] is None or (r["omnibus"] >= 0 and 0 <= r["omnibus_p_value"] <= 1)
