@@ -1,0 +1 @@
+"""Structured Streaming jobs: snapshot ingest, ping cleaning and trip upkeep from landing files."""
