@@ -20,6 +20,7 @@ from odoframe.functions.time import local_date, local_midnight_instant, utc_inst
 from odoframe.operators import trajectory as tr
 from odoframe.operators.distributions import box_stats, histogram
 from odoframe.operators.profiling import column_profile
+from odoframe.operators.ranking import exact_quantiles
 from odoframe.session import run_folder, use_utc
 from odoframe.sources.tables import publish_view, read_table, write_partitioned, write_table
 
@@ -298,6 +299,21 @@ def trip_speed_box_stats(spark: SparkSession, tables: str) -> DataFrame:
     return box_stats(t, "meters_per_second", ["vehicle_type_id"])
 
 
+def trip_duration_by_system_hour(spark: SparkSession, tables: str) -> DataFrame:
+    """Per system and local start hour: trips, median duration (interpolated) and mean distance.
+
+    Compares cities' movement patterns through the day; the bike's system is
+    its smallest system id in the raw log.
+    """
+    t = (written_trips(spark, tables).join(bike_attribute(raw_pings(spark, tables), "system_id"), "bike_id")
+         .withColumn("hour", F.hour("trip_begin_ct")))
+    med = exact_quantiles(t, ["system_id", "hour"], "trip_duration_second", [0.5], ["median_duration_second"])
+    dist = t.groupBy("system_id", "hour").agg(F.avg("distance_meter").alias("mean_distance_meter"))
+    return med.join(dist, ["system_id", "hour"]).select(
+        "system_id", F.col("hour").cast("int").alias("hour"), F.col("n").alias("trips"), "median_duration_second",
+        "mean_distance_meter")
+
+
 def approx_trip_speed_quantiles(spark: SparkSession, tables: str, accuracy: int = 10000) -> DataFrame:
     """Approximate p50, p90, p99 of trip speed per system (rank error at most n/accuracy)."""
     raw = raw_pings(spark, tables)

@@ -348,3 +348,12 @@ FROM r JOIN bs USING (bike_id)
 WHERE r.is_reserved = false AND r.is_disabled = false
 GROUP BY 1, 2, 3
 """
+
+TRIP_DURATION_BY_SYSTEM_HOUR_SQL = f"""WITH {TRIPS_CTE},
+bs AS (SELECT bike_id, min(system_id) AS system_id FROM pings GROUP BY 1)
+SELECT bs.system_id, CAST(hour(t.trip_begin_ct) AS INTEGER) AS hour, count(*) AS trips,
+       quantile_cont(CAST(t.trip_duration_second AS DOUBLE), 0.5) AS median_duration_second,
+       avg(t.distance_meter) AS mean_distance_meter
+FROM trips t JOIN bs USING (bike_id)
+GROUP BY 1, 2
+"""
