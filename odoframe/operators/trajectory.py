@@ -219,9 +219,32 @@ def label_trips(staged: DataFrame) -> DataFrame:
     running = F.col("_offset") + F.count_if("is_start_movement").over(w)
     moving = F.col("is_start_movement") | (F.col("distance_in_meter") > 0) | F.col("is_end_movement")
     return (rows.join(offsets, ["bike_id", "_day"], "left")
+            .withColumn("_starts", running)
             .withColumn("_trip", F.when(F.coalesce(moving, F.lit(False)) & (running > 0), running)))
 
 
+def dwell_sessions(labelled: DataFrame) -> DataFrame:
+    """Idle spells: per vehicle, each maximal run of pings outside any trip.
+
+    Pings after trip k ends and before trip k + 1 starts share the running
+    start count k and carry no trip label, so a spell is one group of
+    (vehicle, start count) among unlabelled pings; spell 0 precedes the first
+    trip.  Reports the spell's first and last local time, its length in
+    seconds, its pings and the position of its first ping.
+    """
+    reading = F.struct(F.col("last_updated_utc").alias("utc"), *[F.col(c) for c in ORDER_TAIL],
+                       F.col("last_updated_ct").alias("ct"))
+    spells = (labelled.where(F.col("_trip").isNull())
+              .groupBy("bike_id", F.col("_starts").cast("bigint").alias("after_trip"))
+              .agg(F.min(reading).alias("_a"), F.max(reading).alias("_b"), F.count(F.lit(1)).alias("pings")))
+    return spells.select(
+        "bike_id", "after_trip",
+        F.col("_a")["ct"].alias("dwell_begin_ct"), F.col("_b")["ct"].alias("dwell_end_ct"),
+        (F.unix_seconds(F.col("_b")["utc"]) - F.unix_seconds(F.col("_a")["utc"])).cast("bigint").alias("dwell_seconds"),
+        F.col("pings").cast("bigint").alias("pings"),
+        F.col("_a")["lat"].alias("lat"), F.col("_a")["lon"].alias("lon"))
+
+
 def aggregate_trips(labelled: DataFrame) -> DataFrame:
     """One row per (vehicle, trip number): begin, end, seconds, metres and speed."""
     reading = F.struct(F.col("last_updated_utc").alias("utc"), *[F.col(c) for c in ORDER_TAIL],

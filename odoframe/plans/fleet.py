@@ -225,6 +225,15 @@ def weekly_active_vehicles(spark: SparkSession, tables: str) -> DataFrame:
                  F.count(F.lit(1)).cast("bigint").alias("days")))
 
 
+def vehicle_dwell_sessions(spark: SparkSession, tables: str) -> DataFrame:
+    """Per vehicle, each idle spell between trips (detected movements): first and last time, length, pings, place.
+
+    ``after_trip`` is the number of the movement the spell follows (0 before
+    the first); spells are the unoccupied waits that rebalancing acts on.
+    """
+    return tr.dwell_sessions(tr.label_trips(written_staged(spark, tables)))
+
+
 def hourly_available_vehicles(spark: SparkSession, tables: str, tz: str = tr.LOCAL_TZ) -> DataFrame:
     """Per system, local day and hour: distinct vehicles reported free to rent (not reserved, not disabled).
 

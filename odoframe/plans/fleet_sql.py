@@ -357,3 +357,23 @@ SELECT bs.system_id, CAST(hour(t.trip_begin_ct) AS INTEGER) AS hour, count(*) AS
 FROM trips t JOIN bs USING (bike_id)
 GROUP BY 1, 2
 """
+
+VEHICLE_DWELL_SESSIONS_SQL = f"""WITH {STAGED_PINGS_CTE},
+labelled AS (
+  SELECT *, sum(CASE WHEN is_start_movement THEN 1 ELSE 0 END) OVER (
+      PARTITION BY bike_id ORDER BY {_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+  FROM staged
+),
+idle AS (
+  SELECT * FROM labelled
+  WHERE NOT (run > 0 AND coalesce(is_start_movement OR distance_in_meter > 0 OR is_end_movement, false))
+),
+o AS (SELECT *, row_number() OVER (PARTITION BY bike_id, run ORDER BY {_ORDER}) AS k FROM idle)
+SELECT bike_id, CAST(run AS BIGINT) AS after_trip,
+       arg_min(last_updated_ct, last_updated_utc) AS dwell_begin_ct,
+       arg_max(last_updated_ct, last_updated_utc) AS dwell_end_ct,
+       CAST(epoch(max(last_updated_utc)) - epoch(min(last_updated_utc)) AS BIGINT) AS dwell_seconds,
+       count(*) AS pings,
+       max(CASE WHEN k = 1 THEN lat END) AS lat, max(CASE WHEN k = 1 THEN lon END) AS lon
+FROM o GROUP BY 1, 2
+"""

@@ -23,6 +23,7 @@ CASES = [
     ("trip_origin_destination_cells", fleet_sql.TRIP_ORIGIN_DESTINATION_CELLS_SQL),
     ("hourly_available_vehicles", fleet_sql.HOURLY_AVAILABLE_VEHICLES_SQL),
     ("trip_duration_by_system_hour", fleet_sql.TRIP_DURATION_BY_SYSTEM_HOUR_SQL),
+    ("vehicle_dwell_sessions", fleet_sql.VEHICLE_DWELL_SESSIONS_SQL),
 ]
 
 
