@@ -35,14 +35,11 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Jobs that publish intermediate tables or cut lineage write below it, never
-    to a machine-local temporary folder.  When the session names no checkpoint
-    folder, the warehouse folder (the other location a cluster configures for
-    tables) is used; with neither, the job refuses to run.
+    to a machine-local folder; without it they refuse to run.
     """
-    root = (spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-            or spark.conf.get("spark.sql.warehouse.dir", None))
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for job output")
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return root.rstrip("/")
 
 
