@@ -13,9 +13,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from odoframe.llm.bloom import split_by_list
 from odoframe.llm.scratch import Scratch
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on disk.  RocksDB would else reserve 4 MB of disk in advance for each partition of the state.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def sha256(text: Column) -> Column:
@@ -29,14 +34,18 @@ def update_digest_state(arrivals: DataFrame, checkpoint: str) -> None:
     Takes what has arrived, then stops.  Rows that an earlier call took don't count again.
     """
     spark = arrivals.sparkSession
-    name = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(name)
-    spark.conf.set(name, ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         seen = arrivals.groupBy("digest").agg(F.max(F.struct("id", "file")), F.count("*"))
         seen.writeStream.outputMode("update").format("noop").option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
     finally:
-        spark.conf.set(name, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def read_digest_state(spark: SparkSession, checkpoint: str) -> DataFrame:
@@ -63,16 +72,17 @@ def find_copies(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
     state = scratch.write(read_digest_state(spark, f"{scratch.folder}/state"), "groups")
     grouped = scratch.write(arrived.join(state, "digest").select("id", "digest", "keep_id", "keep_file", "group_size"), "grouped")
 
-    texts = docs.select(F.col(id_col).alias("id"), F.input_file_name().alias("file"), text.alias("text"))
-    shared = state.where("group_size > 1")
-    stays = texts.join(shared.select(F.col("keep_id").alias("id"), F.col("keep_file").alias("file"), "digest"), ["id", "file"]).select("digest", F.col("text").alias("stays"))
-    hits = docs.select(digest(F.col(text_col)).alias("digest"), text.alias("text"))
-    differing = scratch.write(hits.join(stays, "digest").where("text != stays").select("digest").distinct(), "differing")
+    shared = scratch.write(state.where("group_size > 1"), "shared")
+    rows = docs.select(F.col(id_col).alias("id"), F.input_file_name().alias("file"), digest(F.col(text_col)).alias("digest"), text.alias("text"))
+    _, possible = split_by_list(rows, F.col("digest"), shared, "digest")
+    hits = possible.join(shared, "digest")
+    stays = hits.where(F.col("id").eqNullSafe(F.col("keep_id")) & (F.col("file") == F.col("keep_file"))).select("digest", F.col("text").alias("stays"))
+    differing = scratch.write(hits.select("digest", "text").join(stays, "digest").where("text != stays").select("digest").distinct(), "differing")
     scratch.drop("arrived", "groups")
     if differing.isEmpty():
         return grouped.drop("keep_file")
 
-    rows = docs.select(F.col(id_col).alias("id"), digest(F.col(text_col)).alias("digest"), text.alias("text")).join(differing, "digest")
+    rows = rows.drop("file").join(differing, "digest")
     by_bytes = rows.groupBy("digest", "text").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
     regrouped = rows.join(by_bytes, ["digest", "text"]).select("id", "digest", "keep_id", "group_size")
     return grouped.drop("keep_file").join(differing, "digest", "left_anti").select(regrouped.columns).unionByName(regrouped)
@@ -81,7 +91,7 @@ def find_copies(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
 def drop_copies(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row for each distinct text, that of the largest id; columns stay as they are."""
     shared = find_copies(docs, id_col=id_col, text_col=text_col).where("group_size > 1").select(F.col("digest").alias("_digest"), "keep_id").distinct()
-    digested = docs.withColumn("_digest", sha256(F.col(text_col)))
-    single = digested.join(shared, "_digest", "left_anti")
-    stays = digested.join(shared, (digested["_digest"] == shared["_digest"]) & F.col(id_col).eqNullSafe(F.col("keep_id")), "left_semi")
-    return single.select(docs.columns).unionByName(stays.dropDuplicates(["_digest"]).select(docs.columns))
+    passed, possible = split_by_list(docs.withColumn("_digest", sha256(F.col(text_col))), F.col("_digest"), shared, "_digest")
+    single = possible.join(shared, "_digest", "left_anti")
+    stays = possible.join(shared, (possible["_digest"] == shared["_digest"]) & F.col(id_col).eqNullSafe(F.col("keep_id")), "left_semi")
+    return passed.unionByName(single).unionByName(stays.dropDuplicates(["_digest"])).select(docs.columns)

@@ -1,7 +1,6 @@
 """Judging URLs by host rules and by a list of canonical URLs.
 
-A split-block Bloom filter of the list lets most URLs pass without a shuffle;
-only possible hits reach the exact join that removes false positives.
+A blocked Bloom filter of the list lets most URLs pass without a shuffle; possible hits reach the exact join that removes false positives.
 """
 
 from __future__ import annotations
@@ -9,11 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Odd multipliers that choose one bit in each of a block's eight 64-bit words.
-WORD_SALTS = (0x47B6137B, 0x44974D91, 0x8824AD5B, 0xA2B7289D, 0x705495C7, 0x2DF1424B, 0x9EFC4947, 0x5C6BFB31)
-#: The filter never has more blocks of 64 bytes: 32 MB.  Longer lists only raise its share of false hits.
-MOST_BLOCKS = 1 << 19
-URLS_PER_BLOCK = 32
+from odoframe.llm.bloom import split_by_list
 
 
 def url_host(url: Column) -> Column:
@@ -47,26 +42,6 @@ def match_rule(host: Column, path: Column, rules: list[tuple[str, str, str]]) ->
     return found
 
 
-def _bit(hashed: Column, salt: int) -> Column:
-    """0 to 63, from the middle of the product of the hash's lower half and the salt."""
-    return F.shiftrightunsigned(hashed.bitwiseAND(F.lit(0x7FFFFFFF)) * F.lit(salt), 20).bitwiseAND(F.lit(63)).cast("int")
-
-
-def _one(bit: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("long"), bit)
-
-
-def _block(hashed: Column, blocks: int) -> Column:
-    return F.shiftrightunsigned(hashed, 33) % blocks
-
-
-def bloom_blocks(listed: DataFrame, url_col: str, blocks: int) -> DataFrame:
-    """The filter as a table: ``block`` and its words ``w0`` to ``w7``; empty blocks have no row."""
-    hashed = F.xxhash64(url_col)
-    return listed.groupBy(_block(hashed, blocks).alias("block")).agg(
-        *(F.bit_or(_one(_bit(hashed, s))).alias(f"w{i}") for i, s in enumerate(WORD_SALTS)))
-
-
 def flag_listed(pages: DataFrame, listed: DataFrame, *, url_col: str = "url", listed_col: str = "url") -> DataFrame:
     """Returns ``pages`` with ``is_listed``: whether the canonical form of the URL is on the list.
 
@@ -75,19 +50,9 @@ def flag_listed(pages: DataFrame, listed: DataFrame, *, url_col: str = "url", li
     """
     pages = pages.drop("is_listed")
     names = listed.select(canonical_url(F.col(listed_col)).alias("_listed")).where("_listed is not null").distinct()
-    blocks = max(1, min(MOST_BLOCKS, names.count() // URLS_PER_BLOCK + 1))
-    hashed = F.xxhash64("_canonical")
-    bits_set = F.lit(True)
-    for i, salt in enumerate(WORD_SALTS):
-        bits_set &= F.col(f"w{i}").bitwiseAND(_one(_bit(hashed, salt))) != 0
-    tested = (
-        pages.withColumn("_canonical", canonical_url(F.col(url_col))).withColumn("_block", _block(hashed, blocks))
-        .join(F.broadcast(bloom_blocks(names, "_listed", blocks)), F.col("_block") == F.col("block"), "left")
-        .withColumn("_possible", F.coalesce(bits_set & F.col("_canonical").isNotNull(), F.lit(False)))
-    )
-    passed = tested.where(~F.col("_possible")).select(*pages.columns, F.lit(False).alias("is_listed"))
-    possible = tested.where("_possible").join(names, F.col("_canonical") == F.col("_listed"), "left")
-    return passed.unionByName(possible.select(*pages.columns, F.col("_listed").isNotNull().alias("is_listed")))
+    passed, possible = split_by_list(pages.withColumn("_canonical", canonical_url(F.col(url_col))), F.col("_canonical"), names, "_listed")
+    hits = possible.join(names, F.col("_canonical") == F.col("_listed"), "left")
+    return passed.select(*pages.columns, F.lit(False).alias("is_listed")).unionByName(hits.select(*pages.columns, F.col("_listed").isNotNull().alias("is_listed")))
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], listed: DataFrame, *, url_col: str = "url") -> DataFrame:
