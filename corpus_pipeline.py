@@ -7,7 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from odoframe.llm import exact_dedup, mixing, quality
+from odoframe.llm import decontaminate, exact_dedup, jaccard_join, mixing, quality
+from odoframe.llm.bloom import without_listed
 from odoframe.llm.queries import QUALITY_THRESHOLD
 from odoframe.llm.scratch import Scratch
 from odoframe.sources.tables import read_table
@@ -29,6 +30,19 @@ def keep_distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     return exact_dedup.drop_copies(docs)
 
 
+def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keeps the document with the smallest id of each group of near copies."""
+    joined = jaccard_join.join_similar(docs)
+    others = joined.where("id != component_id").select(F.col("id").alias("other"))
+    return without_listed(docs, "doc_id", others, "other")
+
+
+def keep_clean_of_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drops documents that hold a benchmark item."""
+    found = decontaminate.find_benchmark_passages(docs, read_table(spark, folder, "benchmark")).select(F.col("doc_id").alias("leaking")).distinct()
+    return without_listed(docs, "doc_id", Scratch(spark, "benchmark-stage").write(found, "leaking"), "leaking")
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeats or leaves out documents until every source has its share; ``copy`` numbers the repeats from 1."""
     mixed = mixing.mix(docs, weights=(3, 1, 2), share=1.5).where("copies > 0")
@@ -38,6 +52,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 STAGES: list[tuple[str, Stage]] = [
     ("quality classifier", keep_good_quality),
     ("exact dedup", keep_distinct_texts),
+    ("n-gram Jaccard join", keep_one_of_similar),
+    ("benchmark decontamination", keep_clean_of_benchmark),
     ("mixing sources to target weights", mix_sources),
 ]
 

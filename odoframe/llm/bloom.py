@@ -41,3 +41,9 @@ def split_by_list(rows: DataFrame, key: Column, listed: DataFrame, listed_col: s
     hashed_rows = rows.withColumn("_hashed", F.xxhash64(key)).withColumn("_at", _block(F.col("_hashed"), blocks))
     tested = hashed_rows.join(F.broadcast(table), F.col("_at") == F.col("_block"), "left").withColumn("_possible", F.coalesce(bits_set, F.lit(False)))
     return tested.where(~F.col("_possible")).select(rows.columns), tested.where("_possible").select(rows.columns)
+
+
+def without_listed(rows: DataFrame, key_col: str, listed: DataFrame, listed_col: str) -> DataFrame:
+    """``rows`` whose key isn't in ``listed``; only those that may be are shuffled.  Null keys stay."""
+    passed, possible = split_by_list(rows, F.col(key_col), listed, listed_col)
+    return passed.unionByName(possible.join(listed.select(F.col(listed_col).alias("_listed")), F.col(key_col) == F.col("_listed"), "left_anti"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from odoframe.llm import exact_dedup, mixing, private_data, quality, site_lines
+from odoframe.llm import decontaminate, exact_dedup, jaccard_join, mixing, private_data, quality, site_lines
 from odoframe.llm.scratch import Scratch
 from odoframe.sources.tables import read_table
 
@@ -50,3 +50,13 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = quality.fit_quality(quality.label_rows(stats.where(~held_out(5)), read_table(spark, folder, "labels"), "quality"))
     scored = stats.select("doc_id", held_out(5).alias("held_out"), model.score(F.col("statistics")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold which benchmark items, whole or nearly so."""
+    return decontaminate.find_benchmark_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The component of near copies that each document belongs to."""
+    return jaccard_join.join_similar(read_table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from odoframe.llm.scratch import Scratch
+
 
 def drop_site_boilerplate(pages: DataFrame, most: float = 0.05, least_pages: int = 5, *, site_col: str = "source",
                           text_col: str = "text") -> DataFrame:
@@ -32,6 +34,7 @@ def drop_site_boilerplate(pages: DataFrame, most: float = 0.05, least_pages: int
         .where(F.col("_n") > most * F.col("_pages"))
         .groupBy("c._site").agg(F.collect_list("_line").alias("_repeated"))
     )
+    repeated = Scratch(pages.sparkSession, "site-lines").write(repeated, "repeated")
     kept = F.filter("_lines", lambda x: (F.trim(x) == "") | ~F.array_contains("_repeated", F.xxhash64(F.trim(x))))
     return (
         pages.join(repeated, F.col(site_col).eqNullSafe(F.col("_site")), "left")
