@@ -19,9 +19,9 @@ class Scratch:
         self._written: set[str] = set()
         self.folder = run_folder(spark, job)
 
-    def write(self, df: DataFrame, name: str) -> DataFrame:
+    def write(self, df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
         path = f"{self.folder}/{name}"
-        df.write.parquet(path)
+        df.write.parquet(path, partitionBy=partition_by)
         self._written.add(name)
         return self._spark.read.schema(df.schema).parquet(path)
 
