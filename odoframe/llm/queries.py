@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from odoframe.llm import decontaminate, exact_dedup, jaccard_join, katz, mixing, private_data, quality, site_lines
+from odoframe.llm import decontaminate, exact_dedup, jaccard_join, katz, mixing, passages, private_data, quality, site_lines
 from odoframe.llm.scratch import Scratch
 from odoframe.sources.tables import read_table
 
@@ -66,3 +66,9 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is to a model of nine tenths of the corpus, beside a plain count of words."""
     scores = katz.score_texts(read_table(spark, folder, "documents").withColumn("learn", ~held_out(10)), "learn")
     return scores.select(F.col("id").alias("doc_id"), (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of fifty words or more that a document has in common with another."""
+    found = passages.find_shared_passages(read_table(spark, folder, "documents"))
+    return found.withColumnsRenamed({"id": "doc_id", "other_id": "other_doc_id"})
