@@ -34,6 +34,7 @@ MOST_DISCOUNTED = 5
 END = np.uint64(0x0E4D0F7E870E4D0F)
 
 BLOCKS = "block long, ids array<{id}>, learn array<boolean>, lengths array<long>, words binary, codes binary, entries long"
+#: Sums, totals and marks travel compressed: most are the same few numbers.
 SENT = "n int, part long, block long, keys binary, sums binary"
 TOTALS = "n int, part long, block long, totals binary, own binary, spectrum array<double>"
 
@@ -76,7 +77,7 @@ class Block:
     def send(self, n: int, sums: np.ndarray) -> pd.DataFrame:
         """One row for each partition, with its keys and their sums."""
         order, edges = self._dealt(n)
-        return pd.DataFrame([(n, part, self.row.block, self.keys[n][own].tobytes(), sums[own].tobytes())
+        return pd.DataFrame([(n, part, self.row.block, self.keys[n][own].tobytes(), zstandard.compress(sums[own].tobytes(), 1))
                              for part, own in enumerate(np.split(order, edges)) if len(own)], columns=["n", "part", "block", "keys", "sums"])
 
     def receive(self, n: int, answers: pd.DataFrame, column: str, kind: type, width: int = 1) -> np.ndarray:
@@ -84,7 +85,7 @@ class Block:
         order, _ = self._dealt(n)
         rows = answers[answers.n == n].sort_values("part")
         result = np.empty((len(order), width), kind)
-        result[order] = np.frombuffer(b"".join(rows[column]), kind).reshape(-1, width)
+        result[order] = np.frombuffer(b"".join(map(zstandard.decompress, rows[column])), kind).reshape(-1, width)
         return result if width > 1 else result[:, 0]
 
     def _dealt(self, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -101,7 +102,7 @@ def _add_up(group: pd.DataFrame) -> pd.DataFrame:
     many have a total of 1, 2 and so on.
     """
     keys = [np.frombuffer(k, np.uint64) for k in group["keys"]]
-    sums = np.frombuffer(b"".join(group["sums"])).reshape(sum(map(len, keys)), -1)
+    sums = np.frombuffer(b"".join(map(zstandard.decompress, group["sums"]))).reshape(sum(map(len, keys)), -1)
     _, place = np.unique(np.concatenate(keys), return_inverse=True)
     totals = np.stack([np.bincount(place, column)[place] for column in sums.T], axis=1)
     learned = np.flatnonzero(sums[:, 0] > 0)
@@ -112,7 +113,7 @@ def _add_up(group: pd.DataFrame) -> pd.DataFrame:
     for mine, total in zip(np.split(own, edges), np.split(totals, edges), strict=True):
         counts = total[mine, 0]
         spectrum = [float(len(counts)), counts.sum(), *np.bincount(np.minimum(counts, MOST_DISCOUNTED + 2).astype(int), minlength=MOST_DISCOUNTED + 3)[1:-1].astype(float)]
-        rows.append((total.tobytes(), mine.tobytes(), spectrum))
+        rows.append((zstandard.compress(total.tobytes(), 1), zstandard.compress(mine.tobytes(), 1), spectrum))
     return group[["n", "part", "block"]].reset_index(drop=True).join(pd.DataFrame(rows, columns=["totals", "own", "spectrum"]))
 
 
