@@ -13,6 +13,7 @@ import datetime as dt
 import uuid
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,10 +22,13 @@ from odoframe.sources.tables import write_partitioned
 
 
 def _exists(spark, path: str) -> bool:
+    """Whether there is a table at ``path``; any other error than a missing table is raised, so it can't start a full build."""
     try:
         spark.read.parquet(path).schema
         return True
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no folder, or an empty one
+            raise
         return False
 
 

@@ -224,18 +224,22 @@ def label_trips(staged: DataFrame) -> DataFrame:
 
 
 def dwell_sessions(labelled: DataFrame) -> DataFrame:
-    """Idle spells: per vehicle, each maximal run of pings outside any trip.
+    """Idle spells: per vehicle, each run of pings outside any trip without a gap over ``MAX_GAP_SECONDS``.
 
     Pings after trip k ends and before trip k + 1 starts share the running
-    start count k and carry no trip label, so a spell is one group of
-    (vehicle, start count) among unlabelled pings; spell 0 precedes the first
-    trip.  Reports the spell's first and last local time, its length in
+    start count k and carry no trip label; k is 0 before the first trip.  A
+    rented vehicle leaves the feed and may come back elsewhere, so a longer gap
+    among these pings ends a spell and starts the next.  Reports the spell's first and last local time, its length in
     seconds, its pings and the position of its first ping.
     """
     reading = F.struct(F.col("last_updated_utc").alias("utc"), *[F.col(c) for c in ORDER_TAIL],
                        F.col("last_updated_ct").alias("ct"))
-    spells = (labelled.where(F.col("_trip").isNull())
-              .groupBy("bike_id", F.col("_starts").cast("bigint").alias("after_trip"))
+    track = Window.partitionBy("bike_id", "_starts").orderBy("last_updated_utc", *ORDER_TAIL)
+    at = F.unix_seconds("last_updated_utc")
+    after_gap = F.coalesce((at - F.lag(at).over(track) > MAX_GAP_SECONDS).cast("int"), F.lit(0))
+    spells = (labelled.where(F.col("_trip").isNull()).withColumn("_after_gap", after_gap)
+              .withColumn("_spell", F.sum("_after_gap").over(track.rowsBetween(Window.unboundedPreceding, 0)))
+              .groupBy("bike_id", F.col("_starts").cast("bigint").alias("after_trip"), "_spell")
               .agg(F.min(reading).alias("_a"), F.max(reading).alias("_b"), F.count(F.lit(1)).alias("pings")))
     return spells.select(
         "bike_id", "after_trip",

@@ -368,12 +368,21 @@ idle AS (
   SELECT * FROM labelled
   WHERE NOT (run > 0 AND coalesce(is_start_movement OR distance_in_meter > 0 OR is_end_movement, false))
 ),
-o AS (SELECT *, row_number() OVER (PARTITION BY bike_id, run ORDER BY {_ORDER}) AS k FROM idle)
+gaps AS (
+  SELECT *, CASE WHEN floor(epoch(last_updated_utc)) - floor(epoch(lag(last_updated_utc) OVER (PARTITION BY bike_id, run ORDER BY {_ORDER}))) > 300
+                 THEN 1 ELSE 0 END AS after_gap
+  FROM idle
+),
+spells AS (
+  SELECT *, sum(after_gap) OVER (PARTITION BY bike_id, run ORDER BY {_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS spell
+  FROM gaps
+),
+o AS (SELECT *, row_number() OVER (PARTITION BY bike_id, run, spell ORDER BY {_ORDER}) AS k FROM spells)
 SELECT bike_id, CAST(run AS BIGINT) AS after_trip,
        arg_min(last_updated_ct, last_updated_utc) AS dwell_begin_ct,
        arg_max(last_updated_ct, last_updated_utc) AS dwell_end_ct,
        CAST(epoch(max(last_updated_utc)) - epoch(min(last_updated_utc)) AS BIGINT) AS dwell_seconds,
        count(*) AS pings,
        max(CASE WHEN k = 1 THEN lat END) AS lat, max(CASE WHEN k = 1 THEN lon END) AS lon
-FROM o GROUP BY 1, 2
+FROM o GROUP BY bike_id, run, spell
 """
