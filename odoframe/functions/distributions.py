@@ -63,7 +63,12 @@ def norm_ppf(p: Column) -> Column:
 _lgamma = np.vectorize(math.lgamma, otypes=[float])
 
 
-def _betacf(a, b, x, iters: int = 300):
+# Continued fractions need about sqrt(a + b) steps; from here on, both large, the density is summed instead.
+_LARGE_SHAPE = 3000.0
+_MOST_STEPS = 1_000_000
+
+
+def _betacf(a, b, x):
     tiny = 1e-300
     qab, qap, qam = a + b, a + 1.0, a - 1.0
     c = np.ones_like(x)
@@ -71,7 +76,7 @@ def _betacf(a, b, x, iters: int = 300):
     d = np.where(np.abs(d) < tiny, tiny, d)
     d = 1.0 / d
     h = d.copy()
-    for m in range(1, iters + 1):
+    for m in range(1, _MOST_STEPS + 1):
         m2 = 2 * m
         aa = m * (b - m) * x / ((qam + m2) * (a + m2))
         d = 1.0 + aa * d
@@ -88,9 +93,32 @@ def _betacf(a, b, x, iters: int = 300):
         d = 1.0 / d
         delta = d * c
         h = h * delta
-        if np.all(np.abs(delta - 1.0) < 3e-16):
-            break
-    return h
+        if np.all(np.abs(delta - 1.0) < 1e-15):
+            return h
+    raise ArithmeticError(f"incomplete beta function: no convergence in {_MOST_STEPS} steps")
+
+
+def _beta_share_below(a, b, x):
+    """I_x(a, b) for large a and b: the density on either side of x, relative to its peak, by Gauss-Legendre sums.
+
+    Beyond 40 standard deviations from the peak the density is zero in floating point.
+    """
+    peak = (a - 1.0) / (a + b - 2.0)
+    reach = 40.0 * np.sqrt(peak * (1.0 - peak) / (a + b))
+    first, last = np.maximum(-reach, -peak), np.minimum(reach, 1.0 - peak)
+    cut = np.clip(x - peak, first, last)
+    nodes, weights = np.polynomial.legendre.leggauss(16)
+
+    def area(low, high, panels: int = 128):
+        half, total = (high - low) / (2 * panels), np.zeros_like(low)
+        for k in range(panels):
+            u = (low + half * (2 * k + 1))[:, None] + half[:, None] * nodes
+            log_density = (a - 1.0)[:, None] * np.log1p(u / peak[:, None]) + (b - 1.0)[:, None] * np.log1p(-u / (1.0 - peak)[:, None])
+            total += np.exp(log_density) @ weights * half
+        return total
+
+    below, above = area(first, cut), area(cut, last)
+    return below / (below + above)
 
 
 def betainc(a, b, x):
@@ -104,6 +132,10 @@ def betainc(a, b, x):
     out[ok & (x == 0)] = 0.0
     out[ok & (x == 1)] = 1.0
     mid = ok & (x > 0) & (x < 1)
+    large = mid & (np.minimum(a, b) > _LARGE_SHAPE)
+    if large.any():
+        out[large] = _beta_share_below(a[large], b[large], x[large])
+    mid &= ~large
     if mid.any():
         am, bm, xm = a[mid], b[mid], x[mid]
         lbt = _lgamma(am + bm) - _lgamma(am) - _lgamma(bm) + am * np.log(xm) + bm * np.log1p(-xm)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from odoframe.operators.ranking import exact_quantiles
@@ -93,10 +93,10 @@ def value_counts(df: DataFrame, cols: Sequence[str], slice_name: str = "all") ->
             .select(F.lit(slice_name).alias("slice"), "column_name", "value", "rows"))
 
 
-def coverage_by_group(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
-    """Rows and non-NULL count of every column per group (a NULL key is its own group)."""
+def coverage_by_group(df: DataFrame, keys: Sequence[str], cols: Sequence[str], *more: Column) -> DataFrame:
+    """Rows and non-NULL count of every column per group (a NULL key is its own group), then ``more`` aggregates."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).cast("bigint").alias("rows"),
-                                 *[F.count(c).cast("bigint").alias(f"{c}_n") for c in cols])
+                                 *[F.count(c).cast("bigint").alias(f"{c}_n") for c in cols], *more)
 
 
 def missingness(df: DataFrame, keys: Sequence[str], cols: Sequence[str], period: str) -> DataFrame:

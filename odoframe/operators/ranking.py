@@ -27,9 +27,7 @@ DEFAULT_BUCKETS = 64
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where NULL matches NULL (a NULL group is a group)."""
     if not keys:
-        # Both sides hold one group: join on a constant so the planner sees an equi-join.
-        return (left.withColumn("_one", F.lit(0))
-                .join(right.withColumn("_one", F.lit(0)), "_one", how).drop("_one"))
+        return left.join(F.broadcast(right), F.lit(True), how)  # the right side is one row about all of the left
     renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
     cond = None
     for k in keys:

@@ -242,6 +242,11 @@ def model_year_price_ci(spark: SparkSession, tables: str) -> DataFrame:
         F.col("ci_low").alias("price_ci_low"), F.col("ci_high").alias("price_ci_high"))
 
 
+def model_year_mileage_ci(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean mileage per frequent model and year, with a bootstrap interval."""
+    return bootstrap_mean_ci(kept(spark, tables), ["model", "year"], "mileage", replicates=1000)
+
+
 def approx_price_quantiles_by_model(spark: SparkSession, tables: str, accuracy: int = 10000) -> DataFrame:
     """Price deciles per model from ``percentile_approx`` (rank error at most n/accuracy)."""
     c = cleaned(spark, tables)

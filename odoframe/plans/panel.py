@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from odoframe.functions.numeric import log_positive, rescale
 from odoframe.operators.cleaning import exclude_rows, impute_where, row_total
 from odoframe.operators.correlation import correlation_matrix
-from odoframe.operators.distributions import box_stats, normal_comparison
-from odoframe.operators.profiling import cardinality, coverage_by_group, describe, missingness
+from odoframe.operators.distributions import auto_histogram, box_stats, normal_comparison
+from odoframe.operators.profiling import cardinality, coverage_by_group, describe, distinct_values, missingness
 from odoframe.operators.regression import (
     durbin_watson_global,
     line_fit,
@@ -90,11 +90,18 @@ def clean_panel(spark: SparkSession, tables: str) -> DataFrame:
 
 def panel_coverage_by_region(spark: SparkSession, tables: str) -> DataFrame:
     """Rows and non-NULL counts of each product per region, with the year span."""
-    raw = raw_panel(spark, tables)
-    cov = coverage_by_group(raw, ["region"], PRODUCTS)
-    years = raw.groupBy("region").agg(F.min("year").alias("first_year"), F.max("year").alias("last_year"))
-    return cov.join(years, cov["region"].eqNullSafe(years["region"])).select(
-        cov["region"], "rows", *[f"{p}_n" for p in PRODUCTS], "first_year", "last_year")
+    return coverage_by_group(raw_panel(spark, tables), ["region"], PRODUCTS,
+                             F.min("year").alias("first_year"), F.max("year").alias("last_year"))
+
+
+def panel_regions(spark: SparkSession, tables: str) -> DataFrame:
+    """The region names as stored, to spot spellings that need cleaning."""
+    return distinct_values(raw_panel(spark, tables), "region")
+
+
+def panel_histograms(spark: SparkSession, tables: str) -> DataFrame:
+    """Automatic-width histogram of each product's sales."""
+    return auto_histogram(panel_long(spark, tables), "value", ["type"])
 
 
 def panel_missingness_patterns(spark: SparkSession, tables: str) -> DataFrame:
@@ -190,6 +197,13 @@ def panel_vodka_vs_rest(spark: SparkSession, tables: str) -> DataFrame:
     return fit.select("n", "slope", "intercept", "r_squared", F.col("slope_se").alias("slope_std_error"))
 
 
+def panel_brandy_vs_wines(spark: SparkSession, tables: str) -> DataFrame:
+    """Least-squares lines of champagne and of wine on brandy: do regions that buy one buy the other?"""
+    pairs = melt(cleaned(spark, tables), ["brandy"], ["champagne", "wine"], "type", "value")
+    return line_fit(pairs, "brandy", "value", ["type"]).select(
+        "type", "n", "slope", "intercept", "r_squared", F.col("slope_se").alias("slope_std_error"))
+
+
 def panel_polynomial_residuals(spark: SparkSession, tables: str) -> DataFrame:
     """Residuals of scaled beer and vodka from degree-1 and degree-2 year trends."""
     s = scaled(cleaned(spark, tables))
@@ -213,11 +227,10 @@ def bootstrap_difference(df: DataFrame, a: str, b: str, replicates: int = 10000,
     long = df.select(F.explode(F.array(F.struct(F.lit(a).alias("col"), F.col(a).cast("double").alias("v")),
                                        F.struct(F.lit(b).alias("col"), F.col(b).cast("double").alias("v"))))
                      .alias("_s")).select("_s.*")
-    reps = bootstrap_means(long, ["col"], "v", replicates, seed)
-    per_rep = reps.groupBy("replicate").agg(
-        F.max(F.when(F.col("col") == a, F.col("mean"))).alias("_a"),
-        F.max(F.when(F.col("col") == b, F.col("mean"))).alias("_b"))
-    share = per_rep.agg(F.count_if(F.col("_a") - F.col("_b") > 0).alias("_ahead"))
+    means = bootstrap_means(long, ["col"], "v", replicates, seed).agg(
+        *(F.max(F.when(F.col("col") == name, F.col("means"))).alias(side) for name, side in ((a, "_a"), (b, "_b"))))
+    ahead = F.filter(F.zip_with("_a", "_b", lambda x, y: x > y), lambda won: won)
+    share = means.select(F.coalesce(F.when(F.col("_a").isNotNull() & F.col("_b").isNotNull(), F.size(ahead)), F.lit(0)).alias("_ahead"))
     observed = df.agg((F.avg(a) - F.avg(b)).alias("observed_difference"))
     return observed.withColumn("_k", F.lit(0)).join(share.withColumn("_k", F.lit(0)), "_k").select(
         F.lit(replicates).cast("bigint").alias("replicates"), "observed_difference",

@@ -15,7 +15,7 @@ from odoframe.operators.cleaning import every_nth_period
 from odoframe.operators.correlation import correlation_matrix
 from odoframe.operators.distributions import auto_histogram, normal_comparison
 from odoframe.operators.profiling import describe
-from odoframe.operators.regression import durbin_watson, line_fit, moment_diagnostics
+from odoframe.operators.regression import durbin_watson, line_fit, line_with_band, moment_diagnostics
 from odoframe.operators.reshape import melt
 from odoframe.operators.resampling import bootstrap_mean_ci
 from odoframe.session import run_folder
@@ -168,6 +168,14 @@ def rain_annual_trend_ols(spark: SparkSession, tables: str) -> DataFrame:
     return annual_trend(calendar(spark, tables))
 
 
+def rain_annual_trend_band(spark: SparkSession, tables: str) -> DataFrame:
+    """Each year's annual rainfall with its subdivision's trend line and the line's 95% confidence band."""
+    rows = calendar(spark, tables).select("SUBDIVISION", "YEAR", "ANNUAL").dropna(subset=["YEAR", "ANNUAL"])
+    band = line_with_band(rows, "YEAR", "ANNUAL", ["SUBDIVISION"])
+    return band.select("SUBDIVISION", "YEAR", "ANNUAL", "fitted", (F.col("fitted") - F.col("band_half_width")).alias("band_low"),
+                       (F.col("fitted") + F.col("band_half_width")).alias("band_high"))
+
+
 def trend_residuals(df: DataFrame) -> DataFrame:
     """Each calendar row's residual from its subdivision's annual trend line."""
     fit = line_fit(df, "YEAR", "ANNUAL", ["SUBDIVISION"]).select("SUBDIVISION", "slope", "intercept")

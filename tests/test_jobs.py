@@ -4,7 +4,9 @@ import datetime as dt
 import re
 import tempfile
 
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from odoframe.operators import trajectory as tr
 from odoframe.operators.refresh import refresh_staged
@@ -43,13 +45,23 @@ def test_refresh_rerun_changes_nothing_and_keeps_other_dates(spark, sf0001):
     assert sorted(map(repr, before)) == sorted(map(repr, once)) == sorted(map(repr, twice))
 
 
-def test_seasonal_trend_twice_same_result(spark, sf0001):
-    out = tempfile.mkdtemp(prefix="rain-")
+def test_seasonal_trend_publishes_the_same_tables_for_rows_in_any_order(spark, sf0001):
     cal = rainfall.calendar(spark, sf0001)
-    a = rainfall.seasonal_trend_job(cal, out)
-    rows_a = sorted(map(repr, a.collect()))
-    b = rainfall.seasonal_trend_job(cal, out)
-    assert rows_a == sorted(map(repr, b.collect()))
+    published = []
+    for rows, partitions in ((cal, "8"), (cal.orderBy(F.rand(3)).repartition(5), "3")):
+        out = tempfile.mkdtemp(prefix="rain-")
+        before = spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        try:
+            rainfall.seasonal_trend_job(rows, out)
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", before)
+        published.append({t: spark.read.parquet(f"{out}/{t}") for t in ("monthly_series", "season_long", "month_profile", "annual_trend")})
+    for table in ("monthly_series", "season_long", "month_profile"):
+        one, other = (sorted(map(repr, tables[table].collect())) for tables in published)
+        assert one == other, table
+    one, other = (tables["annual_trend"].orderBy("SUBDIVISION").toPandas() for tables in published)
+    pd.testing.assert_frame_equal(one, other, rtol=1e-9)  # least squares add up in the order of the rows
 
 
 def executed_plan(df):

@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from odoframe.functions.distributions import t_ppf, t_two_sided_p
+from odoframe.functions.distributions import f_sf, t_ppf, t_two_sided_p
+from odoframe.operators import resampling
 from odoframe.plans import listings, panel, rainfall
 
 
@@ -151,6 +152,28 @@ def test_bootstrap_intervals_track_exact_bootstrap(spark, sf001):
         assert abs(r["ci_high"] - hi) <= 0.4 * se
 
 
+def test_bootstrap_does_not_depend_on_how_values_are_dealt(spark, monkeypatch):
+    rows = [(None if i % 3 else "a", float(i % 40) / 7) for i in range(400)] + [("b", 2.5)] * 3 + [("c", None), ("d", 1.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    whole = sorted(map(repr, resampling.bootstrap_mean_ci(df, ["g"], "v", 200).collect()))
+    monkeypatch.setattr(resampling, "VALUES_PER_PIECE", 3)
+    assert whole == sorted(map(repr, resampling.bootstrap_mean_ci(df.repartition(7), ["g"], "v", 200).collect()))
+    by_group = {r.g: r for r in resampling.bootstrap_mean_ci(df, ["g"], "v", 200).collect()}
+    assert set(by_group) == {None, "a", "b", "d"}
+    assert by_group["b"][1:] == (3, 2.5, 2.5, 2.5) and by_group["d"][1:] == (1, 1.0, 1.0, 1.0)
+    assert resampling.bootstrap_means(df.where("false"), [], "v", 10).count() == 0
+
+
+def test_f_tail_probabilities_of_large_samples():
+    # With equal degrees of freedom, F and 1/F have the same distribution; for many, log F is nearly normal.
+    for n in (7e3, 1e7, 1e9, 1e11):
+        assert f_sf(1.0, n, n) == pytest.approx(0.5, abs=1e-9)
+        for z in (-3, 0.5, 2):
+            assert f_sf(math.exp(z * math.sqrt(4 / n)), n, n) == pytest.approx(1 - statistics.NormalDist().cdf(z), rel=1e-3)
+    assert f_sf(1.0, 1e9, 1e11) == pytest.approx(0.5, abs=1e-4)
+    assert f_sf(1.05, 5999, 5999) == pytest.approx(f_sf(1.05, 6001, 6001), rel=2e-3)  # on both sides of the change of method
+
+
 def test_bootstrap_difference_near_normal_approximation(spark, sf001):
     r = panel.panel_bootstrap_difference(spark, sf001).first()
     s = panel.scaled(panel.cleaned(spark, sf001)).where("year = 2016").toPandas()
@@ -204,3 +227,44 @@ def test_residual_omnibus_rows(spark, sf001):
     assert {r["model"] for r in rows if r["source"] == "region_panel"} == {"vodka", "beer"}
     for r in rows:
         assert r["omnibus"] is None or (r["omnibus"] >= 0 and 0 <= r["omnibus_p_value"] <= 1)
+
+
+def test_trend_band_matches_textbook_formula(spark, sf0001):
+    got = rainfall.rain_annual_trend_band(spark, sf0001).toPandas()
+    assert len(got) == rainfall.calendar(spark, sf0001).where("YEAR is not null and ANNUAL is not null").count()
+    for _, g in got.groupby("SUBDIVISION"):
+        x, y = g["YEAR"].to_numpy(float), g["ANNUAL"].to_numpy(float)
+        if len(x) < 3:
+            continue
+        slope, level = np.polyfit(x - x.mean(), y, 1)
+        fitted = level + slope * (x - x.mean())
+        s = math.sqrt(((y - fitted) ** 2).sum() / (len(x) - 2))
+        half = t_ppf(0.975, len(x) - 2) * s * np.sqrt(1 / len(x) + (x - x.mean()) ** 2 / ((x - x.mean()) ** 2).sum())
+        assert np.allclose(g["fitted"], fitted) and np.allclose(g["band_low"], fitted - half) and np.allclose(g["band_high"], fitted + half)
+
+
+def test_brandy_lines_and_product_histograms(spark, sf0001):
+    wide = panel.cleaned(spark, sf0001).toPandas()
+    for r in panel.panel_brandy_vs_wines(spark, sf0001).collect():
+        both = wide[["brandy", r["type"]]].dropna().astype(float)
+        slope, intercept = np.polyfit(both["brandy"], both[r["type"]], 1)
+        assert (r["n"], r["slope"], r["intercept"]) == (len(both), pytest.approx(slope), pytest.approx(intercept))
+        assert r["r_squared"] == pytest.approx(both.corr().iloc[0, 1] ** 2)
+    bins = panel.panel_histograms(spark, sf0001).toPandas()
+    for product, g in bins.groupby("type"):
+        g, v = g.sort_values("bin"), wide[product].dropna().to_numpy(float)
+        assert list(g["rows"]) == list(np.histogram(v, bins=[*g["lower"], g["upper"].iloc[-1]])[0])
+    assert set(bins["type"]) == set(panel.PRODUCTS)
+    regions = panel.panel_regions(spark, sf0001).toPandas()["region"]
+    assert regions.is_unique and set(regions) == set(panel.raw_panel(spark, sf0001).toPandas()["region"])
+
+
+def test_mileage_interval_surrounds_the_mean(spark, sf0001):
+    cars = listings.kept(spark, sf0001).toPandas().groupby(["model", "year"])["mileage"]
+    rows = listings.model_year_mileage_ci(spark, sf0001).collect()
+    assert len(rows) == len(cars)
+    for r in rows:
+        v = cars.get_group((r["model"], r["year"])).to_numpy(float)
+        assert r["mean"] == pytest.approx(v.mean()) and r["ci_low"] <= r["mean"] <= r["ci_high"]
+        if len(v) >= 30:
+            assert r["ci_high"] - r["ci_low"] == pytest.approx(2 * 1.96 * v.std(ddof=1) / math.sqrt(len(v)), rel=0.2)
