@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 64
+# Positions of a repeated value are written out in pieces of this many, dealt over the tasks.
+POSITIONS_PER_PIECE = 100_000
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -96,15 +98,17 @@ def ecdf_positions(df: DataFrame, keys: Sequence[str], value: str, buckets: int
     """One row per non-NULL value with its 1-based ``position`` in sorted order.
 
     Equal values take successive positions (unlike ``cume_dist``); ``n`` is the
-    group's count.  The explode happens per distinct value, in parallel.
+    group's count.  One value may have most rows: its positions are made in pieces.
     """
     keys = list(keys)
-    r = value_ranks(df, keys, value, buckets)
-    return r.select(
-        *keys, F.col(value).cast("double").alias("value"), F.col("_n").cast("bigint").alias("n"),
-        F.explode(F.sequence((F.col("_below") + 1).cast("bigint"),
-                             (F.col("_below") + F.col("_cnt")).cast("bigint"))).alias("position"),
-    )
+    first, last = F.col("_below") + 1, F.col("_below") + F.col("_cnt")
+    pieces = value_ranks(df, keys, value, buckets).select(
+        *keys, F.col(value).cast("double").alias("value"), F.col("_n").cast("bigint").alias("n"), last.alias("_last"),
+        F.explode(F.sequence(first, last, F.lit(POSITIONS_PER_PIECE).cast("bigint"))).alias("_first"))
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return pieces.repartition(tasks, *keys, "_first").select(
+        *keys, "value", "n",
+        F.explode(F.sequence("_first", F.least("_last", F.col("_first") + POSITIONS_PER_PIECE - 1))).alias("position"))
 
 
 def rank_ascending(df: DataFrame, partition: Sequence[str], value: str, name: str = "rank") -> DataFrame:

@@ -124,3 +124,13 @@ def test_small_helpers(spark):
     assert [r["fitted"] for r in rows] == pytest.approx([intercept + slope * r["x"] for r in rows])
     widths = [r["band_half_width"] for r in rows]
     assert widths[4] < widths[0] and widths[5] < widths[9]  # narrowest near the mean of x
+
+
+def test_positions_of_a_repeated_value_do_not_depend_on_the_pieces(spark, monkeypatch):
+    from odoframe.operators import ranking
+
+    monkeypatch.setattr(ranking, "POSITIONS_PER_PIECE", 4)
+    df = spark.createDataFrame([("a", 2.0)] * 11 + [("a", 1.0), ("a", 3.0), ("b", None), (None, 5.0), (None, 5.0)], "g string, v double")
+    got = sorted((r.g or "", r.position, r.value, r.n) for r in ranking.ecdf_positions(df, ["g"], "v").collect())
+    expected = [("", 1, 5.0, 2), ("", 2, 5.0, 2), ("a", 1, 1.0, 13)] + [("a", k, 2.0, 13) for k in range(2, 13)] + [("a", 13, 3.0, 13)]
+    assert got == expected
