@@ -1,7 +1,7 @@
 """Column expressions shared by the operators; all run inside the JVM."""
 
-from odoframe.functions.geo import distance_m, geo_point
-from odoframe.functions.numeric import log_positive, nan_to_null, rescale, safe_ratio
+from odoframe.functions.geo import distance_m
+from odoframe.functions.numeric import log_positive, rescale, safe_ratio
 from odoframe.functions.text import strip_ws
 from odoframe.functions.time import (
     day_label,
@@ -17,11 +17,9 @@ __all__ = [
     "day_label",
     "distance_m",
     "epoch_to_text",
-    "geo_point",
     "local_date",
     "local_midnight_instant",
     "log_positive",
-    "nan_to_null",
     "rescale",
     "safe_ratio",
     "strip_ws",

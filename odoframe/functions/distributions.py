@@ -206,13 +206,6 @@ def t_quantile_udf(p: pd.Series, df: pd.Series) -> pd.Series:
     return _nan_to_none(t_ppf(p.to_numpy(dtype=float, na_value=np.nan), df.to_numpy(dtype=float, na_value=np.nan)))
 
 
-@F.pandas_udf(DoubleType())
-def f_p_value_udf(f: pd.Series, d1: pd.Series, d2: pd.Series) -> pd.Series:
-    """Arrow-batched upper-tail F probabilities."""
-    return _nan_to_none(f_sf(f.to_numpy(dtype=float, na_value=np.nan), d1.to_numpy(dtype=float, na_value=np.nan),
-                             d2.to_numpy(dtype=float, na_value=np.nan)))
-
-
 def t_p_value(t: Column, df: Column) -> Column:
     """Two-sided Student-t p-value as a Column (NULL where undefined)."""
     return t_p_value_udf(t.cast("double"), df.cast("double"))
@@ -221,8 +214,3 @@ def t_p_value(t: Column, df: Column) -> Column:
 def t_quantile(p: Column, df: Column) -> Column:
     """Student-t quantile of ``p`` with ``df`` degrees of freedom as a Column."""
     return t_quantile_udf(p.cast("double"), df.cast("double"))
-
-
-def f_p_value(f: Column, d1: Column, d2: Column) -> Column:
-    """Upper-tail probability of the F distribution as a Column."""
-    return f_p_value_udf(f.cast("double"), d1.cast("double"), d2.cast("double"))

@@ -9,12 +9,6 @@ from pyspark.sql import functions as F
 EARTH_RADIUS_M = 6371008.8
 
 
-def geo_point(lon, lat) -> Column:
-    """A point as ``struct<lon double, lat double>``, longitude first."""
-    return F.struct(F.col(lon).cast("double").alias("lon") if isinstance(lon, str) else lon.cast("double").alias("lon"),
-                    F.col(lat).cast("double").alias("lat") if isinstance(lat, str) else lat.cast("double").alias("lat"))
-
-
 def distance_m(lon1: Column, lat1: Column, lon2: Column, lat2: Column, radius: float = EARTH_RADIUS_M) -> Column:
     """Great-circle distance in metres (haversine); NULL when any input is NULL.
 

@@ -12,11 +12,6 @@ def safe_ratio(a: Column, b: Column, default=None) -> Column:
     return r if default is None else F.coalesce(r, F.lit(default))
 
 
-def nan_to_null(c: Column) -> Column:
-    """NaN becomes NULL so comparisons and aggregates skip it."""
-    return F.when(~F.isnan(c), c)
-
-
 def log_positive(c: Column) -> Column:
     """Natural log of positive values; NULL for zero, negative or NULL input."""
     return F.when(c > 0, F.log(c))

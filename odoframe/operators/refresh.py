@@ -13,23 +13,11 @@ import datetime as dt
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from odoframe.operators import trajectory as tr
-from odoframe.sources.tables import write_partitioned
-
-
-def _exists(spark, path: str) -> bool:
-    """Whether there is a table at ``path``; any other error than a missing table is raised, so it can't start a full build."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException as error:
-        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no folder, or an empty one
-            raise
-        return False
+from odoframe.sources.tables import read_if_present, write_partitioned
 
 
 def neighbour_context(base: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:
@@ -48,7 +36,7 @@ def neighbour_context(base: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:
 def full_build(base: DataFrame, target: str, tz: str = tr.LOCAL_TZ) -> None:
     """Stages every row and writes the staged table partitioned by local date."""
     staged = tr.stage_pings(base, tz).select(*tr.STAGED_COLUMNS).withColumn("local_date", F.to_date("last_updated_ct"))
-    write_partitioned(staged, target, "local_date", ["bike_id"], ["last_updated_utc"], redistribute="range")
+    write_partitioned(staged, target, "local_date", ["bike_id", "last_updated_utc"])
 
 
 def refresh_staged(base: DataFrame, target: str, as_of: dt.date, days: int = 2, tz: str = tr.LOCAL_TZ,
@@ -58,7 +46,7 @@ def refresh_staged(base: DataFrame, target: str, as_of: dt.date, days: int = 2,
     The first run (no table at ``target`` yet) or ``full=True`` builds every date instead.
     """
     spark = base.sparkSession
-    if full or not _exists(spark, target):
+    if full or read_if_present(spark, target) is None:
         full_build(base, target, tz)
         return
     table_name = table_name or f"staged_refresh_{uuid.uuid4().hex[:12]}"

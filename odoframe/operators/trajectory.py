@@ -178,12 +178,13 @@ def stage_pings(base: DataFrame, tz: str = LOCAL_TZ, context: DataFrame | None =
         rows.join(ends, ["bike_id", "_day"], "left")
         .withColumn("_cur", cur)
         .withColumn("_prev", F.coalesce(F.lag(cur).over(w), F.col("_prev_last")))
-        .withColumn("_next", F.coalesce(F.lead(cur).over(w), F.col("_next_first")))
     )
-    gap_prev, step_prev = _step(F.col("_prev"), F.col("_cur"))
-    gap_next, step_next = _step(F.col("_cur"), F.col("_next"))
-    dist = _suppressed_step(gap_prev, step_prev)
-    next_dist = _suppressed_step(gap_next, step_next)
+    gap, metres = _step(F.col("_prev"), F.col("_cur"))
+    staged = staged.withColumn("_gap", gap).withColumn("_metres", _suppressed_step(gap, metres))
+    # Only a day's last reading has to measure its next step itself.
+    into_next_day = _suppressed_step(*_step(F.col("_cur"), F.col("_next_first")))
+    staged = staged.withColumn("_next_metres", F.coalesce(F.lead("_metres").over(w), into_next_day))
+    dist, next_dist = F.col("_metres"), F.col("_next_metres")
     prev_ct = F.col("_prev")["ct"]
     staged = staged.select(
         F.year("last_updated_ct").alias("year_int"),
@@ -192,7 +193,7 @@ def stage_pings(base: DataFrame, tz: str = LOCAL_TZ, context: DataFrame | None =
         "last_updated_ct", "last_updated_utc", "bike_id", "vehicle_type_id", "lat", "lon",
         "is_reserved", "is_disabled", "pricing_plan_id",
         F.struct(F.col("lon").cast("double").alias("lon"), F.col("lat").cast("double").alias("lat")).alias("bike_geo_loc"),
-        gap_prev.cast("bigint").alias("time_diff_in_seconds"),
+        F.col("_gap").cast("bigint").alias("time_diff_in_seconds"),
         dist.alias("distance_in_meter"),
         F.coalesce((dist == 0) & (next_dist > 0), F.lit(False)).alias("is_start_movement"),
         F.coalesce((dist > 0) & (next_dist == 0), F.lit(False)).alias("is_end_movement"),

@@ -12,6 +12,7 @@ facts -> daily vehicle table -> fleet report.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from odoframe.operators.distributions import box_stats, histogram
 from odoframe.operators.profiling import column_profile
 from odoframe.operators.ranking import exact_quantiles
 from odoframe.session import run_folder, use_utc
-from odoframe.sources.tables import publish_view, read_table, write_partitioned, write_table
+from odoframe.sources.tables import files_version, publish_once, publish_view, read_table, write_partitioned, write_table
 
 # Report window of the fleet report, local dates, end excluded.
 REPORT_START = dt.date(2022, 10, 30)
@@ -47,55 +48,47 @@ def base_pings(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def staged_pings(spark: SparkSession, tables: str) -> DataFrame:
-    """Clean vehicle tracks (lazy; see :func:`written_staged` for the written table)."""
+    """Clean vehicle tracks (lazy; see :func:`stage_pings` for the published table)."""
     return tr.stage_pings(base_pings(spark, tables)).select(*tr.STAGED_COLUMNS)
 
 
-def written_staged(spark: SparkSession, tables: str) -> DataFrame:
-    """Staged pings written to the shared folder as an intermediate table and read back.
+# ---- published layers -------------------------------------------------------
+#
+# Staged pings, trips, the daily table and the vehicle sketches are published once for
+# each state of the ping log; every report reads them.  A changed log gets new layers.
 
-    Trip labelling and the daily table read the staged rows more than once;
-    starting them from files keeps the staging windows from running twice
-    and bounds what a lost executor has to recompute.  As an intermediate it
-    is written as it comes out of the windows, without the published layout
-    of :func:`publish_staged`.
-    """
-    return write_table(staged_pings(spark, tables), run_folder(spark, "staged_scratch"))
+def publish_staged(staged: DataFrame, path: str) -> DataFrame:
+    """Writes staged pings partitioned by local date, sorted by vehicle; returns them read back."""
+    out = staged.withColumn("local_date", F.to_date("last_updated_ct"))
+    write_partitioned(out, path, "local_date", ["bike_id", "last_updated_utc"])
+    return read_staged(out, path)
 
 
-def trips(spark: SparkSession, tables: str) -> DataFrame:
-    """Trip facts from the staged pings."""
-    return tr.detect_trips(written_staged(spark, tables))
+def read_staged(like: DataFrame, path: str) -> DataFrame:
+    """Published staged pings, read with a known schema: a log without valid pings leaves no files to infer it from."""
+    return like.sparkSession.read.schema(like.schema).parquet(path).select(*tr.STAGED_COLUMNS)
 
 
-def written_trips(spark: SparkSession, tables: str) -> DataFrame:
-    """Trips written to the shared folder and read back, for reports that make several passes."""
-    return write_table(trips(spark, tables), run_folder(spark, "trips"))
+def _layer(spark: SparkSession, tables: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    version = files_version(raw_pings(spark, tables))
+    return spark.read.parquet(publish_once(spark, f"{name}-{version}", lambda path: write_table(build(), path)))
 
 
-def daily(spark: SparkSession, tables: str) -> DataFrame:
-    """The daily per-vehicle table from staged pings and trips."""
-    staged = written_staged(spark, tables)
-    return tr.daily_vehicle_stats(staged, tr.detect_trips(staged))
+def stage_pings(spark: SparkSession, tables: str) -> DataFrame:
+    """Staged pings, published partitioned by local date."""
+    staged = staged_pings(spark, tables)
+    version = files_version(raw_pings(spark, tables))
+    return read_staged(staged, publish_once(spark, f"staged_pings-{version}", lambda path: publish_staged(staged, path)))
 
 
-# ---- published layers -------------------------------------------------------
+def detect_trips(spark: SparkSession, tables: str) -> DataFrame:
+    """Trip facts, published from the staged pings."""
+    return _layer(spark, tables, "trips", lambda: tr.detect_trips(stage_pings(spark, tables)))
 
-def publish_staged(staged: DataFrame, path: str) -> DataFrame:
-    """Writes staged pings partitioned by local date, clustered by vehicle; returns them read back.
 
-    Rows are range-partitioned on (local date, vehicle) first, so each task
-    writes one or two dates and the number of files stays near the number of
-    tasks plus dates rather than their product.
-    """
-    spark = staged.sparkSession
-    # Range partitioning samples its input first; sampling written rows is a cheap scan,
-    # while sampling the lazy staging plan would run all its windows twice.
-    rows = write_table(staged, run_folder(spark, "staged_scratch"))
-    out = rows.withColumn("local_date", F.to_date("last_updated_ct"))
-    write_partitioned(out, path, "local_date", ["bike_id"], ["last_updated_utc"], redistribute="range")
-    # Read with the known schema: a log without valid pings writes no files to infer it from.
-    return spark.read.schema(out.schema).parquet(path).select(*tr.STAGED_COLUMNS)
+def daily_vehicle_stats(spark: SparkSession, tables: str) -> DataFrame:
+    """Daily vehicle table, published from staged pings and trips."""
+    return _layer(spark, tables, "daily", lambda: tr.daily_vehicle_stats(stage_pings(spark, tables), detect_trips(spark, tables)))
 
 
 def normalize_pings(spark: SparkSession, tables: str) -> DataFrame:
@@ -103,24 +96,9 @@ def normalize_pings(spark: SparkSession, tables: str) -> DataFrame:
     return publish_view(base_pings(spark, tables), "base_pings")
 
 
-def stage_pings(spark: SparkSession, tables: str) -> DataFrame:
-    """Staged pings, published partitioned by local date and read back."""
-    return publish_staged(staged_pings(spark, tables), run_folder(spark, "staged_pings"))
-
-
-def detect_trips(spark: SparkSession, tables: str) -> DataFrame:
-    """Trip facts, written as a fully rebuilt table and read back."""
-    return write_table(trips(spark, tables), run_folder(spark, "trips"))
-
-
-def daily_vehicle_stats(spark: SparkSession, tables: str) -> DataFrame:
-    """Daily vehicle table, written as a fully rebuilt table and read back."""
-    return write_table(daily(spark, tables), run_folder(spark, "daily"))
-
-
 def fleet_daily_report(spark: SparkSession, tables: str) -> DataFrame:
     """Per local day of the report window: idle share and the day's trip totals."""
-    return tr.fleet_report(daily(spark, tables), REPORT_START, REPORT_END)
+    return tr.fleet_report(daily_vehicle_stats(spark, tables), REPORT_START, REPORT_END)
 
 
 def limit_recent_pings(spark: SparkSession, tables: str, days: int = 3) -> DataFrame:
@@ -201,7 +179,7 @@ def approx_daily_active_vehicles(spark: SparkSession, tables: str, tz: str = tr.
     small days exactly; the same per-day sketches serve longer rollups
     (see :func:`weekly_active_vehicles`).
     """
-    sketches = daily_vehicle_sketches(raw_pings(spark, tables), tz, lg_k)
+    sketches = vehicle_sketches(spark, tables, tz, lg_k)
     return sketches.select("system_id", "day", F.hll_sketch_estimate("sketch").cast("bigint").alias("vehicles"))
 
 
@@ -216,9 +194,15 @@ def daily_vehicle_sketches(raw: DataFrame, tz: str = tr.LOCAL_TZ, lg_k: int = 14
     return valid.groupBy("system_id", day.alias("day")).agg(F.hll_sketch_agg("bike_id", lg_k).alias("sketch"))
 
 
+def vehicle_sketches(spark: SparkSession, tables: str, tz: str = tr.LOCAL_TZ, lg_k: int = 14) -> DataFrame:
+    """The published sketches of every (system, local day)."""
+    name = f"vehicle_sketches-{tz.replace('/', '_')}-{lg_k}"
+    return _layer(spark, tables, name, lambda: daily_vehicle_sketches(raw_pings(spark, tables), tz, lg_k))
+
+
 def weekly_active_vehicles(spark: SparkSession, tables: str) -> DataFrame:
     """Approximate distinct vehicles per system and week (weeks start on Monday), from unioned day sketches."""
-    sketches = daily_vehicle_sketches(raw_pings(spark, tables))
+    sketches = vehicle_sketches(spark, tables)
     week = F.date_trunc("week", F.col("day")).cast("date")
     return (sketches.groupBy("system_id", week.alias("week_start"))
             .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("bigint").alias("vehicles"),
@@ -231,7 +215,7 @@ def vehicle_dwell_sessions(spark: SparkSession, tables: str) -> DataFrame:
     ``after_trip`` is the number of the movement the spell follows (0 before
     the first); spells are the unoccupied waits that rebalancing acts on.
     """
-    return tr.dwell_sessions(tr.label_trips(written_staged(spark, tables)))
+    return tr.dwell_sessions(tr.label_trips(stage_pings(spark, tables)))
 
 
 def hourly_available_vehicles(spark: SparkSession, tables: str, tz: str = tr.LOCAL_TZ) -> DataFrame:
@@ -244,10 +228,10 @@ def hourly_available_vehicles(spark: SparkSession, tables: str, tz: str = tr.LOC
     readings = tr.deduplicate_readings(tr.drop_bad_coordinates(tr.normalize_pings(raw, tz)))
     free = readings.where((F.col("is_reserved") == F.lit(False)) & (F.col("is_disabled") == F.lit(False)))
     systems = bike_attribute(raw, "system_id")
-    return (free.join(systems, "bike_id")
-            .groupBy("system_id", F.to_date("last_updated_ct").alias("day"),
-                     F.hour("last_updated_ct").alias("hour"))
-            .agg(F.count_distinct("bike_id").cast("bigint").alias("available_vehicles")))
+    # One row per vehicle and hour before the join, so long tracks weigh no more than others.
+    hours = free.select("bike_id", F.to_date("last_updated_ct").alias("day"), F.hour("last_updated_ct").alias("hour")).distinct()
+    return (hours.join(systems, "bike_id").groupBy("system_id", "day", "hour")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("available_vehicles")))
 
 
 # ---- reports built on the marts ---------------------------------------------
@@ -260,7 +244,7 @@ def bike_attribute(raw: DataFrame, column: str) -> DataFrame:
 def system_daily_utilization(spark: SparkSession, tables: str) -> DataFrame:
     """Per (system, local day): vehicles seen, mean uptime, trips and distance, and the busiest day."""
     raw = raw_pings(spark, tables)
-    d = daily(spark, tables).join(bike_attribute(raw, "system_id"), "bike_id")
+    d = daily_vehicle_stats(spark, tables).join(bike_attribute(raw, "system_id"), "bike_id")
     per_day = d.groupBy("system_id", F.col("trip_begin_day").alias("day")).agg(
         F.count(F.lit(1)).cast("bigint").alias("vehicles"),
         F.avg("location_uptime_perc").alias("mean_uptime_perc"),
@@ -272,7 +256,7 @@ def system_daily_utilization(spark: SparkSession, tables: str) -> DataFrame:
 
 def vehicle_idle_leaderboard(spark: SparkSession, tables: str, k: int = 20) -> DataFrame:
     """The ``k`` vehicles with the most unmoved staged time (gaps of at most 300 s)."""
-    staged = staged_pings(spark, tables)
+    staged = stage_pings(spark, tables)
     idle = F.when((F.col("distance_in_meter") == 0) & (F.col("time_diff_in_seconds") <= tr.MAX_GAP_SECONDS),
                   F.col("time_diff_in_seconds"))
     per_bike = staged.groupBy("bike_id").agg(
@@ -286,7 +270,7 @@ def vehicle_idle_leaderboard(spark: SparkSession, tables: str, k: int = 20) -> D
 
 def trip_hour_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Trips by local start hour (all 24 hours), with mean duration and distance."""
-    t = trips(spark, tables)
+    t = detect_trips(spark, tables)
     per_hour = t.groupBy(F.hour("trip_begin_ct").alias("hour")).agg(
         F.count(F.lit(1)).alias("trips"), F.avg("trip_duration_second").alias("mean_duration_second"),
         F.avg("distance_meter").alias("mean_distance_meter"))
@@ -298,13 +282,13 @@ def trip_hour_profile(spark: SparkSession, tables: str) -> DataFrame:
 
 def trip_distance_histogram(spark: SparkSession, tables: str, bins: int = 10) -> DataFrame:
     """Ten equal-width bins of trip distance with counts, empty bins included."""
-    return histogram(written_trips(spark, tables), "distance_meter", bins, count_name="trips").orderBy("bin")
+    return histogram(detect_trips(spark, tables), "distance_meter", bins, count_name="trips").orderBy("bin")
 
 
 def trip_speed_box_stats(spark: SparkSession, tables: str) -> DataFrame:
     """Box-plot numbers of trip speed per vehicle type (the bike's smallest type id)."""
     raw = raw_pings(spark, tables)
-    t = written_trips(spark, tables).join(bike_attribute(raw, "vehicle_type_id"), "bike_id")
+    t = detect_trips(spark, tables).join(bike_attribute(raw, "vehicle_type_id"), "bike_id")
     return box_stats(t, "meters_per_second", ["vehicle_type_id"])
 
 
@@ -314,7 +298,7 @@ def trip_duration_by_system_hour(spark: SparkSession, tables: str) -> DataFrame:
     Compares cities' movement patterns through the day; the bike's system is
     its smallest system id in the raw log.
     """
-    t = (written_trips(spark, tables).join(bike_attribute(raw_pings(spark, tables), "system_id"), "bike_id")
+    t = (detect_trips(spark, tables).join(bike_attribute(raw_pings(spark, tables), "system_id"), "bike_id")
          .withColumn("hour", F.hour("trip_begin_ct")))
     med = exact_quantiles(t, ["system_id", "hour"], "trip_duration_second", [0.5], ["median_duration_second"])
     dist = t.groupBy("system_id", "hour").agg(F.avg("distance_meter").alias("mean_distance_meter"))
@@ -326,7 +310,7 @@ def trip_duration_by_system_hour(spark: SparkSession, tables: str) -> DataFrame:
 def approx_trip_speed_quantiles(spark: SparkSession, tables: str, accuracy: int = 10000) -> DataFrame:
     """Approximate p50, p90, p99 of trip speed per system (rank error at most n/accuracy)."""
     raw = raw_pings(spark, tables)
-    t = trips(spark, tables).join(bike_attribute(raw, "system_id"), "bike_id").where(
+    t = detect_trips(spark, tables).join(bike_attribute(raw, "system_id"), "bike_id").where(
         F.col("meters_per_second").isNotNull())
     q = F.percentile_approx("meters_per_second", [0.5, 0.9, 0.99], accuracy)
     return (t.groupBy("system_id").agg(F.count(F.lit(1)).cast("bigint").alias("n"), q.alias("_q"))
@@ -340,7 +324,7 @@ def trip_origin_destination_cells(spark: SparkSession, tables: str) -> DataFrame
     A trip's cells are those of its first (last stationary) and last moving
     ping; the bike's system is its smallest system id in the raw log.
     """
-    staged = written_staged(spark, tables)
+    staged = stage_pings(spark, tables)
     labelled = tr.label_trips(staged)
     trip_rows = tr.filter_trips(tr.aggregate_trips(labelled)).select("bike_id", "bike_trip_rank", "distance_meter")
     ends = tr.trip_endpoints(labelled)
@@ -359,7 +343,7 @@ def idle_hotspots(spark: SparkSession, tables: str) -> DataFrame:
     Idle time is a staged gap of at most 300 s with no movement, counted at the
     cell of the ping that closes the gap; ``vehicles`` counts distinct vehicles idling there.
     """
-    staged = staged_pings(spark, tables)
+    staged = stage_pings(spark, tables)
     idle = staged.where((F.col("distance_in_meter") == 0) & (F.col("time_diff_in_seconds") <= tr.MAX_GAP_SECONDS))
     return (idle.groupBy(F.to_date("last_updated_ct").alias("day"), tr.grid_cell(F.col("lat")).alias("cell_lat"),
                          tr.grid_cell(F.col("lon")).alias("cell_lon"))

@@ -8,7 +8,15 @@ job cuts its lineage, so a lost executor never recomputes the whole chain.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from odoframe.session import run_folder, shared_root
 
 
 def table_path(folder: str, name: str) -> str:
@@ -21,61 +29,74 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if there is none; any other error is raised, so it can't pass for a missing table."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no folder, or an empty one
+            raise
+        return None
+
+
+def files_version(scan: DataFrame) -> str:
+    """A digest of the files behind ``scan``: their paths, sizes and times of change.  Reads no columns."""
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    files, digest = scan.select(file.alias("file")).distinct().agg(F.count("*"), F.hex(F.bit_xor("file"))).first()
+    return f"{files}-{digest}"
+
+
+def publish_once(spark: SparkSession, name: str, write: Callable[[str], object]) -> str:
+    """Path of the layer ``name``; ``write(path)`` makes it if no earlier job did.
+
+    A finished layer is entered in a small table, so readers never see a half-written
+    one.  Of two jobs that write it at once, each leaves a whole copy and later readers
+    agree on one.
+    """
+    finished = f"{shared_root(spark)}/odoframe/layers/{name}"
+    entries = read_if_present(spark, finished)
+    if entries is not None:
+        return entries.agg(F.min("path")).first()[0]
+    path = run_folder(spark, name)
+    write(path)
+    spark.range(1, numPartitions=1).select(F.lit(path).alias("path")).write.mode("append").parquet(finished)
+    return path
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, below: str) -> Iterator[str]:
+    """A new folder below ``below`` for the tables of one step, deleted when the step ends."""
+    path = f"{below.rstrip('/')}/{uuid.uuid4().hex}"
+    try:
+        yield path
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Publishes a layer as a temporary view and returns it."""
     df.createOrReplaceTempView(name)
     return df
 
 
-def materialize(df: DataFrame, name: str, kind: str, folder: str | None = None) -> DataFrame:
-    """Publishes a layer: ``kind="view"`` registers a temporary view named ``name``;
-    ``kind="table"`` fully rebuilds ``<folder>/<name>`` and returns it read back."""
-    if kind == "view":
-        return publish_view(df, name)
-    if kind == "table":
-        if folder is None:
-            raise ValueError("a table needs a folder")
-        return write_table(df, f"{folder.rstrip('/')}/{name}")
-    raise ValueError(f"unknown kind {kind!r}")
-
-
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Fully rebuilds the table at ``path`` and returns it read back."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, partition_col: str, cluster_cols: list[str],
-                      sort_cols: list[str], redistribute: str = "range") -> None:
-    """Writes ``df`` partitioned by ``partition_col`` with rows clustered inside each file.
+def write_partitioned(df: DataFrame, path: str, partition_col: str, sort_cols: list[str]) -> None:
+    """Writes ``df`` partitioned by ``partition_col``, rows sorted by ``sort_cols`` inside each file.
 
-    ``redistribute="range"`` range-partitions rows on (partition, cluster) so
-    each task holds a contiguous slice and writes files for one or two
-    partition values: the file count stays near tasks + partitions instead of
-    tasks x partitions.  ``"hash"`` hash-distributes on the same columns;
-    ``"none"`` keeps the input distribution.  Rows are sorted inside tasks so
-    readers of one cluster key touch few row groups.
+    Rows are rebalanced on the partition column: adaptive execution splits large
+    partitions and joins small ones by their measured size, so files are neither tiny
+    nor written by a single task, and the input is computed once.
     """
-    if redistribute == "range":
-        df = df.repartitionByRange(partition_col, *cluster_cols)
-    elif redistribute == "hash":
-        df = df.repartition(partition_col, *cluster_cols)
-    (df.sortWithinPartitions(partition_col, *cluster_cols, *sort_cols)
+    (df.hint("rebalance", partition_col).sortWithinPartitions(partition_col, *sort_cols)
      .write.mode("overwrite").partitionBy(partition_col).parquet(path))
 
 
-def replace_partitions(df: DataFrame, path: str, partition_col: str, cluster_cols: list[str],
-                       sort_cols: list[str]) -> None:
-    """Overwrites only the partitions present in ``df`` (dynamic partition overwrite)."""
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        write_partitioned(df, path, partition_col, cluster_cols, sort_cols)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-
-
 def append_table(df: DataFrame, path: str) -> tuple[int, int]:
     """Appends rows to the table at ``path`` without de-duplicating.
 

@@ -34,7 +34,7 @@ def _rank_ok(values, p, got):
 
 
 def test_trip_speed_quantiles_rank_error(spark, sf001):
-    trips = fleet.trips(spark, sf001).join(fleet.bike_attribute(fleet.raw_pings(spark, sf001), "system_id"), "bike_id")
+    trips = fleet.detect_trips(spark, sf001).join(fleet.bike_attribute(fleet.raw_pings(spark, sf001), "system_id"), "bike_id")
     speeds = {}
     for r in trips.where(F.col("meters_per_second").isNotNull()).collect():
         speeds.setdefault(r["system_id"], []).append(r["meters_per_second"])

@@ -40,4 +40,4 @@ def test_matches_sql_statement_on_odd_rows(spark, odd, name, sql):
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
 def test_running_count_equals_ranked_starts_with_running_max(spark, request, tables):
     d = request.getfixturevalue(tables)
-    assert_same_rows(fleet.trips(spark, d), d, fleet_sql.TRIPS_BY_RANKED_STARTS_SQL)
+    assert_same_rows(fleet.detect_trips(spark, d), d, fleet_sql.TRIPS_BY_RANKED_STARTS_SQL)

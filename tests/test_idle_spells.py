@@ -1,9 +1,7 @@
-"""Idle spells on hand-built tracks, and the refresh's guard against unreadable tables."""
+"""Idle spells on hand-built tracks."""
 
-import pytest
 from pyspark.sql import functions as F
 
-from odoframe.operators import refresh
 from odoframe.operators import trajectory as tr
 
 
@@ -17,11 +15,3 @@ def test_a_rental_gap_ends_a_spell(spark):
         track = track.withColumn(name, F.lit("x"))
     spells = sorted((r.lat, r.dwell_seconds, r.pings) for r in tr.dwell_sessions(track).collect())
     assert spells == [(41.0, 300, 6), (42.0, 480, 5)]
-
-
-def test_an_unreadable_table_is_not_taken_for_a_missing_one(spark, tmp_path):
-    assert not refresh._exists(spark, str(tmp_path / "missing"))
-    (tmp_path / "broken").mkdir()
-    (tmp_path / "broken" / "part-0.parquet").write_text("deliberately not a Parquet file")
-    with pytest.raises(Exception, match="(?i)parquet"):
-        refresh._exists(spark, str(tmp_path / "broken"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from odoframe.operators import trajectory as tr
 from odoframe.operators.refresh import refresh_staged
 from odoframe.plans import fleet, listings, panel, rainfall
+from odoframe.sources.tables import files_version, publish_once, read_if_present, scratch_folder
 
 
 def same_rows(a, b):
@@ -92,3 +93,30 @@ def test_empty_log_gives_empty_layers(spark):
         assert layers[name].count() == 0, name
     assert layers["report"].columns == ["day", "day_label", "active_time_perc", "trip_count", "trip_duration_second",
                                         "trip_distance_meter"]
+
+
+def test_layers_are_published_once_for_each_state_of_the_files(spark):
+    folder = tempfile.mkdtemp(prefix="layers-")
+    written = []
+    for changed, layers in ((True, 1), (False, 1), (True, 2)):
+        if changed:
+            spark.range(3).write.mode("overwrite").parquet(f"{folder}/log")
+        name = f"test-{files_version(spark.read.parquet(f'{folder}/log'))}"
+        path = publish_once(spark, name, lambda path: written.append(path))
+        assert path == written[-1] and len(written) == layers
+
+
+def test_scratch_folder_is_deleted(spark):
+    folder = tempfile.mkdtemp(prefix="scratch-")
+    with scratch_folder(spark, folder) as path:
+        spark.range(3).write.parquet(path)
+        assert read_if_present(spark, path).count() == 3
+    assert read_if_present(spark, path) is None
+
+
+def test_a_refresh_leaves_an_unreadable_table_untouched(spark, tmp_path, sf0001):
+    part = tmp_path / "part-0.parquet"
+    part.write_text("deliberately not a Parquet file, made up for this test")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        refresh_staged(fleet.base_pings(spark, sf0001), str(tmp_path), dt.date(2022, 11, 10))
+    assert [f.name for f in tmp_path.iterdir()] == [part.name] and part.read_text().startswith("deliberately")
