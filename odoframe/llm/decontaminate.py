@@ -1,6 +1,6 @@
 """Finding passages of benchmark items in documents.
 
-A window as long as the item slides over each document.  SimHash fingerprints of
+A window as long as the item slides over each document; a shorter document is one window.  SimHash fingerprints of
 windows and items are compared through blocks of bits: two fingerprints within the
 radius agree in one block at least, as there are more blocks than differing bits.
 What is left is compared exactly, by the weights of its five-word shingles.
@@ -108,16 +108,17 @@ class ItemIndex:
             return found
         upto = np.concatenate([[0], hits.cumsum()])
         for size, index in self.sizes.items():
-            count = size - SHINGLE_WORDS + 1
+            whole = size - SHINGLE_WORDS + 1
+            count = min(whole, len(shingles))
             held = upto[count:] - upto[:-count]
-            starts = np.flatnonzero(held * (1 + self.least) >= 2 * self.least * count - 1e-9)
+            starts = np.flatnonzero(held * (1 + self.least) >= self.least * (count + whole) - 1e-9)
             for group in np.split(starts, np.arange(WINDOWS_AT_ONCE, len(starts), WINDOWS_AT_ONCE)) if len(starts) else ():
                 low = group[0]
                 windows, items = index.near(self._prints(shingles, group, count), self.radius)
                 for start, k in zip(group[windows], items, strict=True):
                     similarity = weighted_similarity(shingles[start:start + count], index.shingles[k])
                     if similarity >= self.least and similarity > found.get(index.ids[k], (0.0,))[0]:
-                        found[index.ids[k]] = (similarity, int(start), size)
+                        found[index.ids[k]] = (similarity, int(start), count + SHINGLE_WORDS - 1)
         return found
 
     @staticmethod

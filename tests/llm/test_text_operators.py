@@ -87,6 +87,13 @@ def test_benchmark_search_matches_every_window(spark):
     assert index.search(None) == {}
 
 
+def test_text_shorter_than_the_item_is_compared():
+    words = sentence(random.Random(4), 42).split()
+    index = decontaminate.ItemIndex([(1, " ".join(words))], 0.8, decontaminate.RADIUS)
+    assert index.search(" ".join(words[:40])) == {1: (36 / 38, 0, 40)}
+    assert index.search(" ".join(words[:30])) == index.search("one two") == {}
+
+
 def test_mix_reaches_targets(docs):
     mixed = mixing.mix(docs.withColumn("size", F.lit("clash")), (3, 1, 2), 1.5).toPandas()
     assert len(mixed) == docs.count() and (mixed.taken <= 2 * mixed["size"]).all()
