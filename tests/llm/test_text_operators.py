@@ -67,6 +67,37 @@ def test_shared_passages(docs):
     assert (found[11, 10].first_word, found[11, 10].other_first_word, found[11, 10].n_words) == (40, 20, 55)
 
 
+def shingles_of(words: list[str]) -> np.ndarray:
+    return passages.shingle_hashes(passages.word_hashes(" ".join(words)))
+
+
+def test_every_similar_passage_has_a_common_stretch():
+    rng = random.Random(7)
+    for _ in range(300):
+        words = sentence(rng, 50).split()
+        changed = list(words)
+        changed[rng.randrange(50)] = "changed"
+        texts = [shingles_of([*sentence(rng, rng.randrange(40)).split(), *w, *sentence(rng, 30).split()]) for w in (words, changed)]
+        assert np.intersect1d(*(passages.stretches(t, 46)[0] for t in texts)).size
+
+
+@pytest.mark.parametrize(("added", "dropped"), [(1, 0), (0, 1), (2, 2)])
+def test_edited_passage_is_one(added, dropped):
+    rng = random.Random(8)
+    words = sentence(rng, 80).split()
+    changed = words[:40] + ["new", "other"][:added] + words[40 + dropped:]
+    (x, n, y, m, similarity), = passages.passages_of(shingles_of(sentence(rng, 9).split() + words), shingles_of(changed + sentence(rng, 9).split()), 46)
+    assert (x, n, y, m) == (9, 76, 0, len(changed) - 4) and similarity >= 0.8
+
+
+def test_passage_is_found_at_each_place():
+    rng = random.Random(9)
+    passage, first, last = sentence(rng, 55).split(), sentence(rng, 20).split(), sentence(rng, 30).split()
+    found = passages.passages_of(shingles_of(first + passage + last + passage), shingles_of(passage + last[:5]), 46)
+    assert {f[0] for f in found} == {20, 105}
+    assert len(passages.passages_of(shingles_of(["same"] * 900), shingles_of(["same"] * 500), 46)) == 2
+
+
 def test_benchmark_search_matches_every_window(spark):
     rng = random.Random(3)
     items = [(i, sentence(rng, n)) for i, n in enumerate([5, 6, 12, 30, 55] * 3)] + [(98, None), (99, "too short")]
