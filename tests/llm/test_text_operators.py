@@ -98,6 +98,14 @@ def test_passage_is_found_at_each_place():
     assert len(passages.passages_of(shingles_of(["same"] * 900), shingles_of(["same"] * 500), 46)) == 2
 
 
+def test_passage_between_variants_is_found(spark):
+    rng = random.Random(10)
+    common, rests = sentence(rng, 30), [sentence(rng, 40) for _ in range(3)]
+    rows = [(i, f"{common} {rests[k]}") for i, k in enumerate([0, 1, 1, 2])]
+    found = passages.find_shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [(r.id, r.other_id, r.first_word, r.n_words) for r in found] == [(2, 1, 0, 70)]
+
+
 def test_benchmark_search_matches_every_window(spark):
     rng = random.Random(3)
     items = [(i, sentence(rng, n)) for i, n in enumerate([5, 6, 12, 30, 55] * 3)] + [(98, None), (99, "too short")]
