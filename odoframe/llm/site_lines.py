@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from odoframe.llm.scratch import Scratch
 
 
-def drop_site_boilerplate(pages: DataFrame, most: float = 0.05, least_pages: int = 5, *, site_col: str = "source",
+def drop_site_boilerplate(pages: DataFrame, most: float = 0.05, least_pages: int = 2, *, site_col: str = "source",
                           text_col: str = "text") -> DataFrame:
     """Returns ``pages`` with their text freed of boilerplate, plus ``n_lines`` and ``n_dropped``.
 
     A line (split at line feeds, outer spaces ignored) is boilerplate on a site if
     more than ``most`` of the site's pages hold it, and at least ``least_pages`` do;
-    the latter spares small sites, where any line is on a large share of pages.
+    the latter spares lines that don't repeat, which are a large share on small sites.
     Blank lines stay.  Null texts count as pages without lines and stay null; pages
     of a null site form one site.  Input columns named ``n_lines`` or ``n_dropped``
     are replaced.

@@ -150,6 +150,12 @@ def test_site_boilerplate(spark):
     assert (found[3].n_lines, found[3].n_dropped, found[12].n_lines) == (3, 1, 0)
 
 
+def test_boilerplate_of_small_sites(spark):
+    pages = spark.createDataFrame([(i, f"menu\nstory {i}" if i < 3 else f"story {i}", "a") for i in range(50)], "doc_id long, text string, source string")
+    found = {r.doc_id: r.text for r in site_lines.drop_site_boilerplate(pages).collect()}
+    assert found == {i: f"story {i}" for i in range(50)}
+
+
 def test_private_data_matches_patterns():
     patterns = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]"]
 
