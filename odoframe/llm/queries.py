@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from odoframe.llm import decontaminate, exact_dedup, jaccard_join, katz, mixing, passages, private_data, quality, site_lines
+from odoframe.llm import decontaminate, exact_dedup, jaccard_join, katz, mixing, passages, private_data, quality, site_lines, token_files, whitening
 from odoframe.llm.scratch import Scratch
+from odoframe.session import run_folder
 from odoframe.sources.tables import read_table
 
 QUALITY_THRESHOLD = 0.3
@@ -72,3 +76,20 @@ def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of fifty words or more that a document has in common with another."""
     found = passages.find_shared_passages(read_table(spark, folder, "documents"))
     return found.withColumnsRenamed({"id": "doc_id", "other_id": "other_doc_id"})
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the four directions in which embeddings vary most, scaled to variance one."""
+    found = whitening.whiten(read_table(spark, folder, "embeddings"), 4)
+    return found.select(F.col("id").alias("vec_id"), "component", "n", F.col("deviation").cast("long").alias("deviation"), "whitened", "explained", "identity_error")
+
+
+def token_places(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document's token ids lie in the whole corpus, and a checksum of them, read back from token files.
+
+    The tokenizer lies in the folder that the environment variable TOKENIZER_DIR names.
+    """
+    target = run_folder(spark, "corpus-ids")
+    tokenizer = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text()
+    token_files.write_token_files(read_table(spark, folder, "documents"), target, tokenizer, end_id=0)
+    return token_files.read_token_files(spark, target).select(F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
