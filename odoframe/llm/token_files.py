@@ -13,6 +13,7 @@ import os
 import re
 import uuid
 from collections.abc import Iterator
+from contextlib import suppress
 from functools import cache
 from hashlib import sha256
 
@@ -38,51 +39,56 @@ PIECE_IDS = 1024
 FILE_BYTES = 128 << 20
 #: Bytes read from a data file at once.
 READ_BYTES = 16 << 20
-#: Distinct words whose ids a task remembers, and the longest of them in characters.
+#: Distinct words whose ids a task remembers (at most twice as many at once), and the longest of them in characters.
 KNOWN_WORDS = 250_000
 LONGEST_KNOWN = 64
 
-CUT = re.compile(r" (?=\S)")
+class _WordIds(dict):
+    """Packed ids of words after a space; those not used for long are forgotten."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self.tokenizer, self.older = tokenizer, {}
+
+    def __missing__(self, word: str) -> bytes:
+        if not word or word[0].isspace():
+            raise KeyError(word)
+        if len(self) >= KNOWN_WORDS:
+            self.older = dict(self)
+            self.clear()
+        ids = self.older.get(word) or np.array(self.tokenizer.encode(" " + word, add_special_tokens=False).ids, ID_TYPE).tobytes()
+        if len(word) <= LONGEST_KNOWN:
+            self[word] = ids
+        return ids
 
 
 class Encoder:
     """Encodes texts as a tokenizer's file says, remembering words met before.
 
     With a byte-level tokenizer and its usual split pattern, tokens never reach over the start
-    of a space that a non-space follows, so texts are cut there.  Texts with the string of an
-    added token, and all texts of other tokenizers, are encoded whole.
+    of a space that a non-space follows, so texts are cut there.  Encoded whole are texts with
+    a space before another one or with the string of an added token, and all texts of other
+    tokenizers.
     """
 
     def __init__(self, definition: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core
         self.tokenizer = Tokenizer.from_str(definition)
         split = self.tokenizer.pre_tokenizer
-        by_words = self.tokenizer.normalizer is None and isinstance(split, ByteLevel) and split.use_regex and not split.add_prefix_space
-        added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.whole = re.compile("|".join(added) or "(?!)") if by_words else re.compile("")
-        self.known: dict[str, bytes] = {}
+        self.by_words = self.tokenizer.normalizer is None and isinstance(split, ByteLevel) and split.use_regex and not split.add_prefix_space
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.known = _WordIds(self.tokenizer)
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, ID_TYPE).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
 
     def __call__(self, text: str | None) -> bytes:
         """The text's ids, packed; null is an empty text."""
         text = text or ""
-        if self.whole.search(text):
-            return self._encode([text])[0]
-        first, *others = CUT.split(text)
-        words = [first, *map(" ".__add__, others)]
-        distinct = set(words)
-        new = list(distinct - self.known.keys())
-        if len(self.known) + len(new) > KNOWN_WORDS:
-            self.known.clear()
-            new = list(distinct)
-        self.known.update(zip(new, self._encode(new), strict=True))
-        ids = b"".join(map(self.known.__getitem__, words))
-        for word in new:
-            if len(word) > LONGEST_KNOWN:
-                del self.known[word]
-        return ids
+        if self.by_words and not any(token in text for token in self.added):
+            first, *words = text.split(" ")
+            with suppress(KeyError):
+                return self._encode(first) + b"".join(map(self.known.__getitem__, words))
+        return self._encode(text)
 
 
 @cache
