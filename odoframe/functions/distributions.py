@@ -63,9 +63,9 @@ def norm_ppf(p: Column) -> Column:
 _lgamma = np.vectorize(math.lgamma, otypes=[float])
 
 
-# Continued fractions need about sqrt(a + b) steps; from here on, both large, the density is summed instead.
+# The steps of the continued fraction grow with the larger shape; from here on the density is integrated instead.
 _LARGE_SHAPE = 3000.0
-_MOST_STEPS = 1_000_000
+_MOST_STEPS = 100_000
 
 
 def _betacf(a, b, x):
@@ -121,21 +121,60 @@ def _beta_share_below(a, b, x):
     return below / (below + above)
 
 
-def betainc(a, b, x):
-    """Regularized incomplete beta I_x(a, b), element-wise; NaN where undefined."""
+def _beta_shares_one_large(a, b, rest):
+    """I_x(a, b) and its complement for large ``a`` and any smaller ``b``, from ``rest`` = 1 - x.
+
+    With s the root of 1 - x, the density s^(2b - 1) (1 - s^2)^(a - 1) is one smooth hump of a
+    width near a^(-1/2), also where b is below 1.  It is integrated on both sides of the
+    cut by Gauss-Legendre sums, relative to its peak; the side above reaches as far as the
+    density at the cut needs to fade, so small tails keep their digits.
+    """
+    power, cut, width = 2.0 * b - 1.0, np.sqrt(rest), 1.0 / np.sqrt(a)
+    peak = np.sqrt(np.maximum(power, 0.0) / (np.maximum(power, 0.0) + 2.0 * (a - 1.0)))
+    nodes, weights = np.polynomial.legendre.leggauss(16)
+
+    top = power * np.log(np.maximum(peak, width)) + (a - 1.0) * np.log1p(-np.maximum(peak, width) ** 2)
+
+    panels = 24
+    spots = ((2.0 * np.arange(panels)[:, None] + 1.0 + nodes) / (2 * panels)).ravel()
+
+    def area(low, high):
+        length = np.maximum(high - low, 0.0)
+        at = np.clip(low[:, None] + length[:, None] * spots, 1e-300, 1.0 - 1e-16)
+        density = np.exp(power[:, None] * np.log(at) + (a - 1.0)[:, None] * np.log1p(-at * at) - top[:, None])
+        return density @ np.tile(weights, panels) * length / (2 * panels)
+
+    fading = 2.0 * (a - 1.0) * cut / np.maximum(1.0 - rest, 1e-16) - power / cut
+    reach = np.where(fading > 0, np.minimum(40.0 * width, 45.0 / np.maximum(fading, 1e-300)), np.maximum(peak - cut, 0.0) + 20.0 * width)
+    above = area(cut, np.minimum(cut + reach, 1.0))
+    below = area(np.maximum(peak - 20.0 * width, 0.0), np.minimum(cut, peak + 20.0 * width))
+    return above / (above + below), below / (above + below)
+
+
+def betainc(a, b, x, rest=None):
+    """Regularized incomplete beta I_x(a, b), element-wise; NaN where undefined.
+
+    ``rest`` is 1 - x, for callers that know it to more digits than ``x`` has.
+    """
+    rest = 1.0 - np.asarray(x, dtype=float) if rest is None else np.asarray(rest, dtype=float)
     a = np.asarray(a, dtype=float)
     b = np.asarray(b, dtype=float)
     x = np.asarray(x, dtype=float)
-    a, b, x = np.broadcast_arrays(a, b, x)
+    a, b, x, rest = np.broadcast_arrays(a, b, x, rest)
     out = np.full(x.shape, np.nan)
     ok = np.isfinite(a) & np.isfinite(b) & np.isfinite(x) & (a > 0) & (b > 0) & (x >= 0) & (x <= 1)
     out[ok & (x == 0)] = 0.0
-    out[ok & (x == 1)] = 1.0
-    mid = ok & (x > 0) & (x < 1)
+    out[ok & (rest == 0)] = 1.0
+    mid = ok & (x > 0) & (rest > 0)
     large = mid & (np.minimum(a, b) > _LARGE_SHAPE)
     if large.any():
         out[large] = _beta_share_below(a[large], b[large], x[large])
     mid &= ~large
+    for one, other, near, side in ((a, b, rest, 0), (b, a, x, 1)):
+        large = mid & (one > _LARGE_SHAPE) & (other >= 0.5)
+        if large.any():
+            out[large] = _beta_shares_one_large(one[large], other[large], near[large])[side]
+            mid &= ~large
     if mid.any():
         am, bm, xm = a[mid], b[mid], x[mid]
         lbt = _lgamma(am + bm) - _lgamma(am) - _lgamma(bm) + am * np.log(xm) + bm * np.log1p(-xm)
@@ -155,7 +194,7 @@ def t_two_sided_p(t, df):
     """Two-sided tail probability of Student's t."""
     t = np.asarray(t, dtype=float)
     df = np.asarray(df, dtype=float)
-    return betainc(df / 2.0, 0.5, df / (df + t * t))
+    return betainc(df / 2.0, 0.5, df / (df + t * t), t * t / (df + t * t))
 
 
 def t_cdf(t, df):
@@ -172,7 +211,7 @@ def t_ppf(p, df):
     p, df = np.broadcast_arrays(p, df)
     lo = np.full(p.shape, -1e6)
     hi = np.full(p.shape, 1e6)
-    for _ in range(200):
+    for _ in range(100):
         mid = 0.5 * (lo + hi)
         below = t_cdf(mid, df) < p
         lo = np.where(below, mid, lo)
@@ -186,7 +225,7 @@ def f_sf(f, d1, d2):
     f = np.asarray(f, dtype=float)
     d1 = np.asarray(d1, dtype=float)
     d2 = np.asarray(d2, dtype=float)
-    return betainc(d2 / 2.0, d1 / 2.0, d2 / (d2 + d1 * f))
+    return betainc(d2 / 2.0, d1 / 2.0, d2 / (d2 + d1 * f), d1 * f / (d2 + d1 * f))
 
 
 def _nan_to_none(values: np.ndarray) -> pd.Series:

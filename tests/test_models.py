@@ -2,6 +2,7 @@
 
 import math
 import statistics
+import time
 
 import numpy as np
 import pytest
@@ -164,6 +165,20 @@ def test_bootstrap_does_not_depend_on_how_values_are_dealt(spark, monkeypatch):
     assert resampling.bootstrap_means(df.where("false"), [], "v", 10).count() == 0
 
 
+def test_t_tail_probabilities_of_large_samples():
+    t = np.linspace(-12, 12, 1000)
+    normal = np.array([math.erfc(abs(x) / math.sqrt(2)) for x in t])
+    first_order = (np.abs(t) ** 3 + np.abs(t)) / 2 * np.exp(-t * t / 2) / math.sqrt(2 * math.pi)
+    start = time.perf_counter()
+    far = t_two_sided_p(t, np.full(1000, 1e9))
+    assert time.perf_counter() - start < 1
+    np.testing.assert_allclose(far, normal + first_order / 1e9, rtol=1e-9)
+    np.testing.assert_allclose(t_two_sided_p(t, 1e6), normal + first_order / 1e6, atol=1e-10)
+    np.testing.assert_allclose(t_two_sided_p(t, 5999.999), t_two_sided_p(t, 6000.001), rtol=1e-5)  # on both sides of the change of method
+    assert t_ppf(0.975, 1e9) == pytest.approx(1.959963987, abs=1e-8)
+    assert f_sf(3.0, 2, 1e9) == pytest.approx(math.exp(-3), rel=1e-7)
+
+
 def test_f_tail_probabilities_of_large_samples():
     # With equal degrees of freedom, F and 1/F have the same distribution; for many, log F is nearly normal.
     for n in (7e3, 1e7, 1e9, 1e11):
@@ -268,3 +283,13 @@ def test_mileage_interval_surrounds_the_mean(spark, sf0001):
         assert r["mean"] == pytest.approx(v.mean()) and r["ci_low"] <= r["mean"] <= r["ci_high"]
         if len(v) >= 30:
             assert r["ci_high"] - r["ci_low"] == pytest.approx(2 * 1.96 * v.std(ddof=1) / math.sqrt(len(v)), rel=0.2)
+
+
+def test_poisson_weights_have_the_right_distribution():
+    for count in (1, 3, 40, 99_000, 400_000):
+        drawn = resampling.poisson_weights(np.arange(200, dtype=np.uint64) * np.uint64(977), count, 1000)
+        assert drawn.mean() == pytest.approx(count, abs=5 * math.sqrt(count / drawn.size))
+        assert drawn.var() == pytest.approx(count, rel=0.02)
+    ones = resampling.poisson_weights(np.arange(500, dtype=np.uint64), 1, 1000)
+    for k in range(5):
+        assert (ones == k).mean() == pytest.approx(math.exp(-1) / math.factorial(k), abs=0.003)
