@@ -76,9 +76,12 @@ def find_copies(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
     rows = docs.select(F.col(id_col).alias("id"), F.input_file_name().alias("file"), digest(F.col(text_col)).alias("digest"), text.alias("text"))
     _, possible = split_by_list(rows, F.col("digest"), shared, "digest")
     hits = possible.join(shared, "digest")
-    stays = hits.where(F.col("id").eqNullSafe(F.col("keep_id")) & (F.col("file") == F.col("keep_file"))).select("digest", F.col("text").alias("stays"))
-    differing = scratch.write(hits.select("digest", "text").join(stays, "digest").where("text != stays").select("digest").distinct(), "differing")
-    scratch.drop("arrived", "groups")
+    stays = hits.where(F.col("id").eqNullSafe(F.col("keep_id")) & (F.col("file") == F.col("keep_file"))).groupBy("digest").agg(F.min("text").alias("stays"))
+    stays = scratch.write(stays, "stays")
+    # nothing is grouped right after the join, so that Spark can split a text that most rows have
+    different = scratch.write(hits.select("digest", "text").join(stays, "digest").where("text != stays").select("digest"), "different")
+    differing = scratch.write(different.distinct(), "differing")
+    scratch.drop("arrived", "groups", "stays", "different")
     if differing.isEmpty():
         return grouped.drop("keep_file")
 
@@ -90,8 +93,8 @@ def find_copies(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
 
 def drop_copies(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row for each distinct text, that of the largest id; columns stay as they are."""
-    shared = find_copies(docs, id_col=id_col, text_col=text_col).where("group_size > 1").select(F.col("digest").alias("_digest"), "keep_id").distinct()
+    shared = find_copies(docs, id_col=id_col, text_col=text_col).where("group_size > 1").select(F.col("digest").alias("_digest"), F.col("keep_id").alias("_keep_id")).distinct()
     passed, possible = split_by_list(docs.withColumn("_digest", sha256(F.col(text_col))), F.col("_digest"), shared, "_digest")
     single = possible.join(shared, "_digest", "left_anti")
-    stays = possible.join(shared, (possible["_digest"] == shared["_digest"]) & F.col(id_col).eqNullSafe(F.col("keep_id")), "left_semi")
+    stays = possible.join(shared, (possible["_digest"] == shared["_digest"]) & F.col(id_col).eqNullSafe(F.col("_keep_id")), "left_semi")
     return passed.unionByName(single).unionByName(stays.dropDuplicates(["_digest"])).select(docs.columns)

@@ -15,26 +15,30 @@ def drop_site_boilerplate(pages: DataFrame, most: float = 0.05, least_pages: int
     A line (split at line feeds, outer spaces ignored) is boilerplate on a site if
     more than ``most`` of the site's pages hold it, and at least ``least_pages`` do;
     the latter spares lines that don't repeat, which are a large share on small sites.
+    Pages with the same text count as one, so copies of an article keep their lines.
     Blank lines stay.  Null texts count as pages without lines and stay null; pages
     of a null site form one site.  Input columns named ``n_lines`` or ``n_dropped``
     are replaced.
 
-    Lines are counted by 64-bit hash with partial sums before the shuffle, so a line
+    Lines and texts are counted by 64-bit hash with partial sums before the shuffle, so a line
     on every page costs one row per task.  A site has at most (lines per page / most)
     such lines: they travel as one short array per site.
     """
-    pages = pages.drop("n_lines", "n_dropped")
+    scratch, pages = Scratch(pages.sparkSession, "site-lines"), pages.drop("n_lines", "n_dropped")
     lines = F.split(F.col(text_col), "\n")
     held = F.filter(F.array_distinct(F.transform(lines, lambda x: F.when(F.trim(x) != "", F.xxhash64(F.trim(x))))), lambda x: x.isNotNull())
     site = F.col(site_col).alias("_site")
-    counts = pages.select(site, F.explode(held).alias("_line")).groupBy("_site", "_line").agg(F.count("*").alias("_n"))
-    totals = pages.groupBy(site).agg(F.count("*").alias("_pages"))
+    distinct = pages.groupBy(site, F.xxhash64(text_col).alias("_text")).agg(F.first(held).alias("_held"))
+    distinct = scratch.write(distinct, "distinct")
+    counts = distinct.select("_site", F.explode("_held").alias("_line")).groupBy("_site", "_line").agg(F.count("*").alias("_n"))
+    totals = distinct.groupBy("_site").agg(F.count("*").alias("_pages"))
     repeated = (
         counts.where(F.col("_n") >= least_pages).alias("c").join(totals.alias("t"), F.expr("c._site <=> t._site"))
         .where(F.col("_n") > most * F.col("_pages"))
         .groupBy("c._site").agg(F.collect_list("_line").alias("_repeated"))
     )
-    repeated = Scratch(pages.sparkSession, "site-lines").write(repeated, "repeated")
+    repeated = scratch.write(repeated, "repeated")
+    scratch.drop("distinct")
     kept = F.filter("_lines", lambda x: (F.trim(x) == "") | ~F.array_contains("_repeated", F.xxhash64(F.trim(x))))
     return (
         pages.join(repeated, F.col(site_col).eqNullSafe(F.col("_site")), "left")

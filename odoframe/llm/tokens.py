@@ -9,6 +9,8 @@ import numpy as np
 import xxhash
 
 SHINGLE_WORDS = 5
+#: Words remembered by a Python worker: about 10 MB, which idle workers keep.
+KNOWN_WORDS = 60_000
 _STEP = 0x9E3779B97F4A7C15
 
 
@@ -16,7 +18,7 @@ class _WordHashes(dict):
     """Hashes of words already met, so that each is computed once per task; emptied when it gets large."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
+        if len(self) >= KNOWN_WORDS:
             self.clear()
         value = self[word] = xxhash.xxh64_intdigest(word)
         return value

@@ -156,6 +156,26 @@ def test_boilerplate_of_small_sites(spark):
     assert found == {i: f"story {i}" for i in range(50)}
 
 
+def test_copied_page_keeps_its_text(spark):
+    rng = random.Random(12)
+    texts = [f"menu\n{sentence(rng, 5)}\nno {i}" for i in range(28)]
+    article = f"menu\n{sentence(rng, 40)}\n{sentence(rng, 40)}"
+    rows = [(i, "site", t) for i, t in enumerate([*texts, article, article])]
+    found = {r.doc_id: r.text for r in site_lines.drop_site_boilerplate(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()}
+    distinct = {t for _, _, t in rows}
+    for i, _, text in rows:
+        lines = text.split("\n")
+        shares = [sum(line in t.split("\n") for t in distinct) for line in lines]
+        assert found[i] == "\n".join(x for x, n in zip(lines, shares, strict=True) if n < 2 or n <= 0.05 * len(distinct))
+    assert found[28] == found[29] == article.removeprefix("menu\n")
+
+
+def test_copies_dropped_beside_clashing_columns(spark):
+    rows = [(1, "same", 5), (2, "same", 6), (2, "same", 6), (3, None, 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, keep_id long")
+    assert sorted(tuple(r) for r in exact_dedup.drop_copies(docs).collect()) == [(2, "same", 6), (3, None, 7)]
+
+
 def test_private_data_matches_patterns():
     patterns = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]"]
 
