@@ -218,10 +218,56 @@ def label_trips(staged: DataFrame) -> DataFrame:
     w = (Window.partitionBy("bike_id", "_day").orderBy("last_updated_utc", *ORDER_TAIL)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     running = F.col("_offset") + F.count_if("is_start_movement").over(w)
-    moving = F.col("is_start_movement") | (F.col("distance_in_meter") > 0) | F.col("is_end_movement")
     return (rows.join(offsets, ["bike_id", "_day"], "left")
             .withColumn("_starts", running)
-            .withColumn("_trip", F.when(F.coalesce(moving, F.lit(False)) & (running > 0), running)))
+            .withColumn("_trip", _trip_number()))
+
+
+def _trip_number() -> Column:
+    """``_starts`` for a ping that belongs to a trip."""
+    moving = F.col("is_start_movement") | (F.col("distance_in_meter") > 0) | F.col("is_end_movement")
+    return F.when(F.coalesce(moving, F.lit(False)) & (F.col("_starts") > 0), F.col("_starts"))
+
+
+def track_ends(labelled: DataFrame) -> DataFrame:
+    """What later pings of each vehicle need of its track so far: its last ping, or its open trip up to there.
+
+    ``tail`` has these pings in order, with their step metres and start flags, and
+    ``starts`` counts the starts before them.  A trip is open while the last ping
+    moved; the tail is as long as that trip, whatever the length of the track.
+    """
+    ping = F.struct(_reading().alias("at"), F.col("distance_in_meter").alias("metres"), F.col("is_start_movement").alias("start"))
+    last = labelled.groupBy("bike_id").agg(F.max(F.struct(_reading().alias("at"), "_trip", "_starts")).alias("_last"))
+    tail = labelled.join(last, "bike_id").where(_reading().eqNullSafe(F.col("_last.at")) | (F.col("_trip") == F.col("_last._trip")))
+    return tail.groupBy("bike_id").agg(
+        (F.first("_last._starts") - F.count_if("is_start_movement")).alias("starts"), F.sort_array(F.collect_list(ping)).alias("tail"))
+
+
+def continue_tracks(ends: DataFrame, pings: DataFrame) -> DataFrame:
+    """Labels pings that are all later than their vehicle's track, from the track's end alone.
+
+    ``ends`` is the output of :func:`track_ends`, ``pings`` are cleaned base rows.
+    Returns the columns of :func:`label_trips` that trips are made of, for the new
+    pings and for those of the tail (``_held``), whose flags may have changed.
+    """
+    at = ["last_updated_utc", *ORDER_TAIL, "last_updated_ct"]
+    held = ends.select("bike_id", "starts", F.explode("tail").alias("t")).select(
+        "bike_id", "starts", F.col("t.at.utc").alias("last_updated_utc"), *(F.col(f"t.at.{c}").alias(c) for c in ORDER_TAIL),
+        F.col("t.at.ct").alias("last_updated_ct"), F.col("t.metres").alias("_metres"), F.lit(True).alias("_held"), F.col("t.start").alias("_counted"))
+    new = pings.join(ends.select("bike_id", "starts"), "bike_id").select(
+        "bike_id", "starts", *at, F.lit(None).cast("double").alias("_metres"), F.lit(False).alias("_held"), F.lit(False).alias("_counted"))
+    w = Window.partitionBy("bike_id").orderBy("last_updated_utc", *ORDER_TAIL)
+    step = _suppressed_step(*_step(F.col("_prev"), F.col("_cur")))
+    dist, following = F.col("distance_in_meter"), F.lead("distance_in_meter").over(w)
+    return (
+        held.unionByName(new).withColumn("_cur", _reading()).withColumn("_prev", F.lag("_cur").over(w))
+        .withColumn("distance_in_meter", F.when(F.col("_held"), F.col("_metres")).otherwise(step))
+        .withColumn("is_start_movement", F.coalesce((dist == 0) & (following > 0), F.lit(False)))
+        .withColumn("is_end_movement", F.coalesce((dist > 0) & (following == 0), F.lit(False)))
+        .withColumn("_starts", F.col("starts") + F.count_if("is_start_movement").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("_trip", _trip_number())
+        .select("bike_id", *at, "distance_in_meter", "is_start_movement", "is_end_movement", "_starts", "_trip", "_held", "_counted")
+    )
 
 
 def dwell_sessions(labelled: DataFrame) -> DataFrame:
@@ -251,13 +297,16 @@ def dwell_sessions(labelled: DataFrame) -> DataFrame:
 
 
 def aggregate_trips(labelled: DataFrame) -> DataFrame:
-    """One row per (vehicle, trip number): begin, end, seconds, metres and speed."""
+    """One row per (vehicle, trip number): begin, end, seconds, metres and speed.
+
+    Metres are summed as decimals, so a trip has the same length however its pings are dealt to tasks and batches.
+    """
     reading = F.struct(F.col("last_updated_utc").alias("utc"), *[F.col(c) for c in ORDER_TAIL],
                        F.col("last_updated_ct").alias("ct"))
     trips = (labelled.where(F.col("_trip").isNotNull())
              .groupBy("bike_id", F.col("_trip").cast("bigint").alias("bike_trip_rank"))
              .agg(F.min(reading).alias("_a"), F.max(reading).alias("_b"),
-                  F.sum("distance_in_meter").alias("distance_meter")))
+                  F.sum(F.col("distance_in_meter").cast("decimal(18,9)")).cast("double").alias("distance_meter")))
     duration = (F.unix_seconds(F.col("_b")["utc"]) - F.unix_seconds(F.col("_a")["utc"])).cast("bigint")
     return trips.select(
         "bike_id", "bike_trip_rank",
