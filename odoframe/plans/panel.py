@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from odoframe.functions.numeric import log_positive, rescale
 from odoframe.operators.cleaning import exclude_rows, impute_where, row_total
 from odoframe.operators.correlation import correlation_matrix
-from odoframe.operators.distributions import auto_histogram, box_stats, normal_comparison
+from odoframe.operators.distributions import box_stats, histogram_with_edges, normal_comparison
 from odoframe.operators.profiling import cardinality, coverage_by_group, describe, distinct_values, missingness
 from odoframe.operators.regression import (
     durbin_watson_global,
@@ -30,6 +30,7 @@ from odoframe.session import run_folder
 from odoframe.sources.tables import read_table, write_table
 
 PRODUCTS = ["wine", "beer", "vodka", "champagne", "brandy"]
+EDGE_TOLERANCE = 1e-9
 # Litres of pure alcohol per litre of each product.
 ALCOHOL_FACTORS = {"wine": 0.116, "beer": 0.05, "vodka": 0.4, "champagne": 0.12, "brandy": 0.475}
 # Outlier suspects inspected per product.
@@ -100,8 +101,13 @@ def panel_regions(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def panel_histograms(spark: SparkSession, tables: str) -> DataFrame:
-    """Automatic-width histogram of each product's sales."""
-    return auto_histogram(panel_long(spark, tables), "value", ["type"])
+    """Ten equal-width bins of each product's sales before cleaning, to see their distributions and outliers.
+
+    Edges are computed, so a value that lies below one by rounding alone counts as lying on it.
+    """
+    rows = long_form(raw_panel(spark, tables)).where("value is not null").select("type", F.col("value").cast("double"))
+    ranges = rows.groupBy("type").agg(F.min("value").alias("lo"), F.max("value").alias("hi")).withColumn("bins", F.lit(10))
+    return histogram_with_edges(rows.withColumn("value", F.col("value") + EDGE_TOLERANCE), ["type"], "value", ranges)
 
 
 def panel_missingness_patterns(spark: SparkSession, tables: str) -> DataFrame:
@@ -204,6 +210,13 @@ def panel_brandy_vs_wines(spark: SparkSession, tables: str) -> DataFrame:
         "type", "n", "slope", "intercept", "r_squared", F.col("slope_se").alias("slope_std_error"))
 
 
+def panel_brandy_trends(spark: SparkSession, tables: str) -> DataFrame:
+    """Least-squares lines of brandy on champagne and on wine: which of them can a regression do without?"""
+    pairs = melt(cleaned(spark, tables), ["brandy"], ["champagne", "wine"], "regressor", "value")
+    return line_fit(pairs, "value", "brandy", ["regressor"]).select(
+        "regressor", "n", "slope", "intercept", "r_squared", F.col("slope_se").alias("slope_std_error"))
+
+
 def panel_polynomial_residuals(spark: SparkSession, tables: str) -> DataFrame:
     """Residuals of scaled beer and vodka from degree-1 and degree-2 year trends."""
     s = scaled(cleaned(spark, tables))

@@ -265,10 +265,16 @@ def test_brandy_lines_and_product_histograms(spark, sf0001):
         slope, intercept = np.polyfit(both["brandy"], both[r["type"]], 1)
         assert (r["n"], r["slope"], r["intercept"]) == (len(both), pytest.approx(slope), pytest.approx(intercept))
         assert r["r_squared"] == pytest.approx(both.corr().iloc[0, 1] ** 2)
-    bins = panel.panel_histograms(spark, sf0001).toPandas()
+    for r in panel.panel_brandy_trends(spark, sf0001).collect():
+        both = wide[["brandy", r["regressor"]]].dropna().astype(float)
+        slope, intercept = np.polyfit(both[r["regressor"]], both["brandy"], 1)
+        assert (r["n"], r["slope"], r["intercept"]) == (len(both), pytest.approx(slope), pytest.approx(intercept))
+    bins, raw = panel.panel_histograms(spark, sf0001).toPandas(), panel.raw_panel(spark, sf0001).toPandas()
     for product, g in bins.groupby("type"):
-        g, v = g.sort_values("bin"), wide[product].dropna().to_numpy(float)
-        assert list(g["rows"]) == list(np.histogram(v, bins=[*g["lower"], g["upper"].iloc[-1]])[0])
+        g, v = g.sort_values("bin"), raw[product].dropna().to_numpy(float)
+        edges = np.linspace(v.min(), v.max(), 11)
+        assert np.allclose(g["lower"], edges[:-1]) and np.allclose(g["upper"], edges[1:])
+        assert list(g["rows"]) == list(np.histogram(np.minimum(v + 1e-9, v.max()), bins=edges)[0])
     assert set(bins["type"]) == set(panel.PRODUCTS)
     regions = panel.panel_regions(spark, sf0001).toPandas()["region"]
     assert regions.is_unique and set(regions) == set(panel.raw_panel(spark, sf0001).toPandas()["region"])
