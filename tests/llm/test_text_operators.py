@@ -71,14 +71,22 @@ def shingles_of(words: list[str]) -> np.ndarray:
     return passages.shingle_hashes(passages.word_hashes(" ".join(words)))
 
 
-def test_every_similar_passage_has_a_common_stretch():
+def test_windows_sign_every_passage():
     rng = random.Random(7)
-    for _ in range(300):
-        words = sentence(rng, 50).split()
-        changed = list(words)
-        changed[rng.randrange(50)] = "changed"
-        texts = [shingles_of([*sentence(rng, rng.randrange(40)).split(), *w, *sentence(rng, 30).split()]) for w in (words, changed)]
-        assert np.intersect1d(*(passages.stretches(t, 46)[0] for t in texts)).size
+    texts = [shingles_of(sentence(rng, n).split()) for n in (50, 51, 400, 90)] + [shingles_of(["same"] * 300)]
+    found = passages.compact_windows(texts, 46, 3)
+    for salt in range(3):
+        for number, shingles in enumerate(texts):
+            rows = found[(found.text == number) & (found.hash == salt)].sort_values("first")
+            signed = [(start, row.signature) for row in rows.itertuples() for start in range(row.first, row.last + 1)]
+            order = passages.scramble(shingles, salt + 1)
+            assert signed == [(i, order[i:i + 46].min().astype(np.int64)) for i in range(len(shingles) - 45)]
+    assert len(found[found.text == 4]) < 100
+
+
+def test_ranges_that_cover_a_start():
+    first, last = np.array([0, 5, 9]), np.array([5, 8, 12])
+    assert passages.covered_by_enough(first, last, 2) and not passages.covered_by_enough(first, last, 3)
 
 
 @pytest.mark.parametrize(("added", "dropped"), [(1, 0), (0, 1), (2, 2)])
@@ -106,6 +114,33 @@ def test_passage_between_variants_is_found(spark):
     assert [(r.id, r.other_id, r.first_word, r.n_words) for r in found] == [(2, 1, 0, 70)]
 
 
+def test_near_copies_meet_beside_texts_with_parts_of_them(spark):
+    rng = random.Random(11)
+    one, other = sentence(rng, 40), sentence(rng, 40)
+    apart = [f"{one} {sentence(rng, 60)} {other}" for _ in range(2)]
+    changed = f"{one} changed {other.split(' ', 1)[1]}"
+    texts = [apart[0], f"{one} {other}", changed, *[None] * 6, apart[1]]
+    found = passages.find_shared_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert (2, 1) in {(r.id, r.other_id) for r in found}
+
+
+def test_near_copies_in_templated_texts_are_found(spark):
+    """Made-up forms: all share short phrases, and every two of them also a passage with one word changed."""
+    rng = random.Random(12)
+    phrases, texts = [sentence(rng, 25) for _ in range(3)], []
+    for _ in range(200):
+        parts = [sentence(rng, 20) for _ in range(3)]
+        text = " ".join(f"{a} {b}" for a, b in zip(phrases, parts))
+        words = text.split()
+        words[rng.randrange(len(words))] = "changed"
+        texts += [text, " ".join(words)]
+    order = rng.sample(range(400), 400)
+    rows = [(order[i], t) for i, t in enumerate(texts)]
+    links = {(r.id, r.other_id) for r in passages.find_shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    expected = {(max(pair), min(pair)) for pair in zip(order[::2], order[1::2])}
+    assert len(links & expected) >= 0.97 * len(expected)
+
+
 def test_benchmark_search_matches_every_window(spark):
     rng = random.Random(3)
     items = [(i, sentence(rng, n)) for i, n in enumerate([5, 6, 12, 30, 55] * 3)] + [(98, None), (99, "too short")]
