@@ -98,6 +98,17 @@ def test_edited_passage_is_one(added, dropped):
     assert (x, n, y, m) == (9, 76, 0, len(changed) - 4) and similarity >= 0.8
 
 
+@pytest.mark.parametrize("words", [2, 5, 100])
+def test_common_runs_match_all_pairs_of_places(words):
+    rng = random.Random(words)
+    for _ in range(40):
+        one, other = (passages.scramble(np.array([rng.randrange(words) for _ in range(rng.randrange(1, 40))], np.uint64)) for _ in range(2))
+        equal = {(x, y) for x, a in enumerate(one) for y, b in enumerate(other) if a == b}
+        expected = {(x, y, next(n for n in range(1, 41) if (x + n, y + n) not in equal)) for x, y in equal if (x - 1, y - 1) not in equal}
+        x, y, length = passages.common_runs(one, other)
+        assert sorted(zip(x - y, x, length)) == sorted((x - y, x, n) for x, y, n in expected)
+
+
 def test_passage_is_found_at_each_place():
     rng = random.Random(9)
     passage, first, last = sentence(rng, 55).split(), sentence(rng, 20).split(), sentence(rng, 30).split()
