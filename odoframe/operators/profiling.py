@@ -43,7 +43,7 @@ def describe(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """count, mean, sample std, min, interpolated quartiles and max per numeric column.
 
     The table is melted to (column, value) once; moments come from one
-    grouped aggregate and quartiles from the bucketed exact-quantile operator.
+    grouped aggregate and quartiles from exact selection in two scans.
     """
     long = _long(df, cols)
     mom = long.groupBy("column_name").agg(

@@ -11,17 +11,25 @@ group its position among the group's sorted values:
 3. a running sum over the (small) bucket totals gives each bucket's offset,
    and a running sum inside each bucket gives each value's position.
 
-Exact quantiles, ECDF positions and ranks all derive from those positions.
+ECDF positions derive from those.  :func:`exact_quantiles` needs no positions of
+all values: it only ranks those near the quantiles.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import add, or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from odoframe.session import run_folder
+from odoframe.sources.tables import write_table
+
 DEFAULT_BUCKETS = 64
+# Rows over this number bound the rank error of the sketches that narrow a quantile down.
+DEFAULT_ACCURACY = 10_000
 # Positions of a repeated value are written out in pieces of this many, dealt over the tasks.
 POSITIONS_PER_PIECE = 100_000
 
@@ -67,31 +75,52 @@ def value_ranks(df: DataFrame, keys: Sequence[str], value: str, buckets: int = D
 
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
-                    names: Sequence[str] | None = None, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                    names: Sequence[str] | None = None, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     """Quantiles by linear interpolation at 0-based position ``p * (n - 1)``.
 
     Returns one row per group with ``n`` and one double column per probability
     (named ``q_<i>`` unless ``names`` is given).
+
+    Two scans: a mergeable sketch per group first narrows each quantile to a range
+    of about ``4 / accuracy`` of the rows; then values inside the ranges are counted
+    one by one, and all others only per stretch between ranges.  The ranges are written
+    as a table, so that Spark knows their size when it joins them to the rows.
     """
     keys = list(keys)
     names = list(names) if names else [f"q_{i}" for i in range(len(probs))]
-    r = value_ranks(df, keys, value, buckets)
-    n = F.col("_n")
-    v = F.col(value).cast("double")
-    aggs = [F.max("_n").alias("n")]
-    for name, p in zip(names, probs):
-        k = F.floor(F.lit(float(p)) * (n - 1))
-        k1 = F.least(k + 1, n - 1)
-        aggs.append(F.max(F.when((F.col("_below") <= k) & (k < F.col("_below") + F.col("_cnt")), v)).alias(f"_lo_{name}"))
-        aggs.append(F.max(F.when((F.col("_below") <= k1) & (k1 < F.col("_below") + F.col("_cnt")), v)).alias(f"_hi_{name}"))
-    g = r.groupBy(*keys).agg(*aggs)
-    outs = []
-    for name, p in zip(names, probs):
-        pos = F.lit(float(p)) * (F.col("n") - 1)
-        frac = pos - F.floor(pos)
-        lo, hi = F.col(f"_lo_{name}"), F.col(f"_hi_{name}")
-        outs.append((lo + (hi - lo) * frac).alias(name))
-    return g.select(*keys, F.col("n").cast("bigint").alias("n"), *outs)
+    rows = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"))
+    v = F.col("_v")
+    inner = sorted({float(p) for p in probs if 0 < p < 1})
+    slot, inside = F.lit(0), F.lit(False)
+    if inner:
+        # the sketch errs by 1 / accuracy of the rows at most
+        ends = [min(1.0, max(0.0, p + side * 2 / accuracy)) for p in inner for side in (-1, 1)]
+        ranges = rows.groupBy(*keys).agg(F.percentile_approx("_v", ends, accuracy).alias("_ends"))
+        known = write_table(ranges, run_folder(df.sparkSession, "quantile-ranges"))
+        rows = join_null_safe(rows, known, keys)
+        edges = [F.col("_ends")[i] for i in range(len(ends))]
+        slot = reduce(add, [(e < v).cast("int") for e in edges])
+        inside = reduce(or_, [v.between(low, high) for low, high in zip(edges[::2], edges[1::2])])
+    counts = rows.groupBy(*keys, slot.alias("_slot"), F.when(inside, v).alias("_one")).agg(
+        F.count("*").alias("_cnt"), F.min("_v").cast("double").alias("_min"), F.max("_v").cast("double").alias("_max"))
+    group = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
+    # values outside the ranges are below those inside that have the same slot
+    upto = F.sum("_cnt").over(group.orderBy("_slot", F.col("_one").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0))
+    placed = counts.select(*keys, "_min", "_max", (upto - F.col("_cnt")).alias("_first"), (upto - 1).alias("_last"),
+                           F.sum("_cnt").over(group).alias("n"))
+
+    def value_at(place: Column) -> Column:
+        same = (F.col("_min") == F.col("_max")) & place.between(F.col("_first"), F.col("_last"))
+        return F.max(F.when(same | (place == F.col("_first")), F.col("_min")).when(place == F.col("_last"), F.col("_max")))
+
+    places = [F.lit(float(p)) * (F.col("n") - 1) for p in probs]
+    found = placed.groupBy(*keys).agg(
+        F.max("n").alias("n"), *(value_at(side(at)).alias(f"_{end}_{name}") for name, at in zip(names, places)
+                                 for end, side in (("low", F.floor), ("high", F.ceil))))
+    missed = F.raise_error(F.lit("a quantile lies outside the range its sketch gave")).cast("double")
+    return found.select(*keys, "n", *(
+        F.when(F.col("n") > 0, F.coalesce(F.col(f"_low_{name}") + (F.col(f"_high_{name}") - F.col(f"_low_{name}")) * (at - F.floor(at)), missed)).alias(name)
+        for name, at in zip(names, places)))
 
 
 def ecdf_positions(df: DataFrame, keys: Sequence[str], value: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:

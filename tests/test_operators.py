@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -23,11 +24,11 @@ def groups(spark):
     return spark.createDataFrame(rows, "g string, v double"), rows
 
 
-@pytest.mark.parametrize("buckets", [1, 4, 64])
-def test_exact_quantiles_match_numpy(spark, groups, buckets):
+@pytest.mark.parametrize("accuracy", [10, 50, 10_000])
+def test_exact_quantiles_match_numpy(spark, groups, accuracy):
     df, rows = groups
     probs = [0, 0.1, 0.25, 0.5, 0.75, 0.9, 1]
-    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", probs, buckets=buckets).collect()}
+    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", probs, accuracy=accuracy).collect()}
     assert set(got) == {"a", "b", "c", None}
     for g in got:
         vals = np.array([v for k, v in rows if k == g and v is not None])
@@ -36,6 +37,27 @@ def test_exact_quantiles_match_numpy(spark, groups, buckets):
             assert got[g][f"q_{i}"] == pytest.approx(np.percentile(vals, p * 100), abs=1e-9)
 
 
+def test_quantiles_of_many_rows_by_coarse_sketches(spark):
+    rows = spark.range(200_000, numPartitions=7).select((F.xxhash64("id") % 90_000).alias("v"), (F.col("id") % 10 == 0).alias("g"))
+    probs = [0.0, 0.001, 0.3, 0.31, 0.5, 0.999]
+    values = rows.toPandas()
+    for row in exact_quantiles(rows, ["g"], "v", probs, accuracy=100).collect():
+        assert list(row)[2:] == pytest.approx(np.quantile(values.v[values.g == row.g], probs), abs=1e-6)
+
+
+def test_correlations_merge_tasks_and_skip_missing_values(spark):
+    rng = np.random.default_rng(4)
+    values = pd.DataFrame({"a": rng.normal(1e6, 1, 3000), "b": rng.normal(0, 1, 3000), "k": 0.1})
+    values["b"] += values.a - 1e6
+    values.loc[::3, "a"] = None
+    values.loc[1::7, "b"] = None
+    df = spark.createDataFrame(values).withColumn("empty", F.lit(None).cast("double")).repartition(9)
+    got = {(r.x, r.y): (r.n, r.r) for r in correlation_matrix(df, ["a", "b", "k", "empty"]).collect()}
+    both = values.dropna()
+    assert len(got) == 16 and got["a", "b"] == got["b", "a"] == (len(both), pytest.approx(both.a.corr(both.b), abs=1e-9))
+    assert got["k", "k"] == (3000, None) and got["a", "k"][1] is None and got["a", "empty"] == (0, None) and got["a", "a"][1] == 1.0
+
+
 def test_ecdf_positions_give_ties_successive_positions(spark, groups):
     df, rows = groups
     got = ecdf_positions(df, ["g"], "v", buckets=8).where(F.col("g") == "c").orderBy("position").collect()

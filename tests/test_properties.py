@@ -23,10 +23,10 @@ def test_trips_ignore_order_partitioning_and_repeats(spark, sf0001):
 
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(values=st.lists(st.one_of(st.none(), st.integers(-50, 50).map(lambda v: v / 4)), min_size=1, max_size=60),
-       buckets=st.sampled_from([1, 3, 16]))
-def test_quantiles_match_numpy_for_random_values(spark, values, buckets):
+       accuracy=st.sampled_from([5, 20, 10_000]))
+def test_quantiles_match_numpy_for_random_values(spark, values, accuracy):
     df = spark.createDataFrame([(v,) for v in values], "v double")
-    row = exact_quantiles(df, [], "v", [0.0, 0.3, 0.5, 0.99, 1.0], buckets=buckets).first()
+    row = exact_quantiles(df, [], "v", [0.0, 0.3, 0.5, 0.99, 1.0], accuracy=accuracy).first()
     present = np.array([v for v in values if v is not None])
     if len(present) == 0:
         assert row is None or not row["n"]
