@@ -4,11 +4,13 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from odoframe.llm import decontaminate, exact_dedup, jaccard_join, katz, mixing, passages, private_data, quality, site_lines, url_filter
+from odoframe.llm.scratch import Scratch
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -61,6 +63,16 @@ def test_similar_documents_match_all_pairs(docs, rows):
         assert {r.id: (r.n_shingles, r.component_id) for r in found} == {i: (len(s), component[i]) for i, s in sets.items()}
 
 
+def test_common_phrase_makes_no_candidates(spark):
+    rng = random.Random(3)
+    phrase = sentence(rng, 60)
+    texts = [f"{sentence(rng, 100)} {phrase}" for _ in range(60)]  # made up: alike in one phrase only
+    summaries = next(jaccard_join._summaries(iter([pd.DataFrame({"id": range(60), "text": texts})])))
+    nodes = spark.createDataFrame([(r.node, r.n, r.hashes.tolist(), r.signature) for r in summaries.itertuples()], "node long, n long, hashes array<long>, signature binary")
+    links = jaccard_join._candidate_links(nodes, Scratch(spark, "candidates-test"), tile_nodes=8)
+    assert links.count() < 6  # a crowd of candidates would have most of the 60
+
+
 def test_shared_passages(docs):
     found = {(r.id, r.other_id): r for r in passages.find_shared_passages(docs).collect()}
     assert set(found) == {(6, 5), (7, 5), (8, 5), (11, 10)} | (set(found) & {(7, 6), (8, 6), (8, 7)})
