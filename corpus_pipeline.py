@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from odoframe.llm import decontaminate, exact_dedup, jaccard_join, mixing, quality
-from odoframe.llm.bloom import without_listed
+from odoframe.llm.bloom import split_by_list, without_listed
 from odoframe.llm.queries import QUALITY_THRESHOLD
 from odoframe.llm.scratch import Scratch
 from odoframe.sources.tables import read_table
@@ -19,7 +19,9 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that the quality model, learned from all labelled documents, scores below the threshold."""
     labels = read_table(spark, folder, "labels")
-    known = docs.join(labels.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", quality.statistics_of("text").alias("statistics"))
+    # texts stay where they are: what moves to meet the labels is a few numbers per document
+    _, known = split_by_list(docs, F.col("doc_id"), labels, "doc_id")
+    known = known.select("doc_id", quality.statistics_of("text").alias("statistics"))
     rows = Scratch(spark, "quality-stage").write(quality.label_rows(known, labels, "quality"), "labelled")
     model = quality.fit_quality(rows)
     return docs.where(model.score(quality.statistics_of("text")) >= QUALITY_THRESHOLD)
