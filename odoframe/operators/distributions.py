@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from odoframe.functions.distributions import norm_ppf
 from odoframe.operators.ranking import ecdf_positions, exact_quantiles, join_null_safe
+from odoframe.session import run_folder
+from odoframe.sources.tables import write_table
 
 
 def _bin_index(x: Column, lo: Column, hi: Column, bins: Column) -> Column:
@@ -38,6 +40,8 @@ def histogram_with_edges(df: DataFrame, keys: Sequence[str], value: str, ranges:
     values fall in bin 0 and every edge equals lo.
     """
     keys = list(keys)
+    if keys:  # as a table of known size the few ranges go to the rows, instead of all rows of a group to one task
+        ranges = write_table(ranges, run_folder(df.sparkSession, "histogram-ranges"))
     rows = join_null_safe(df.where(F.col(value).isNotNull()).select(*keys, value), ranges, keys)
     counts = rows.groupBy(*keys, _bin_index(F.col(value).cast("double"), F.col("lo"), F.col("hi"),
                                             F.col("bins")).alias("bin")).agg(F.count(F.lit(1)).alias(count_name))
