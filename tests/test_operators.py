@@ -11,6 +11,8 @@ from odoframe.operators.cleaning import exclude_rows, impute_where, row_total
 from odoframe.operators.correlation import correlation_matrix
 from odoframe.operators.distributions import assign_tier, histogram, quantile_edges
 from odoframe.operators.ranking import ecdf_positions, exact_quantiles, rank_ascending
+from odoframe.plans import fleet
+from odoframe.sources import tables
 
 
 @pytest.fixture(scope="module")
@@ -37,6 +39,23 @@ def test_exact_quantiles_match_numpy(spark, groups, accuracy):
             assert got[g][f"q_{i}"] == pytest.approx(np.percentile(vals, p * 100), abs=1e-9)
 
 
+def test_histogram_leaves_the_rows_of_a_group_in_place(spark, groups):
+    plan = histogram(groups[0], "v", keys=["g"])._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan  # the other join is of bins with their counts
+
+
+def test_shuffles_grow_with_the_table(spark, sf0001, monkeypatch):
+    setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    before = spark.conf.get(setting, None)
+    monkeypatch.setattr(tables, "SHUFFLE_BYTES", 1000)
+    try:
+        fleet.raw_pings(spark, sf0001)
+        assert int(spark.conf.get(setting)) > 8
+        assert spark.range(100).groupBy("id").count().count() == 100
+    finally:
+        spark.conf.unset(setting) if before is None else spark.conf.set(setting, before)
+
+
 def test_quantiles_of_many_rows_by_coarse_sketches(spark):
     rows = spark.range(200_000, numPartitions=7).select((F.xxhash64("id") % 90_000).alias("v"), (F.col("id") % 10 == 0).alias("g"))
     probs = [0.0, 0.001, 0.3, 0.31, 0.5, 0.999]
