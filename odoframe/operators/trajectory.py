@@ -123,6 +123,13 @@ def _reading() -> Column:
     )
 
 
+def _place(ping: Column | None = None) -> Column:
+    """What steps need of a ping (of the row itself, or of a reading): few narrow fields, as windows hold them for every row."""
+    at = (lambda c: ping[c]) if ping is not None else F.col
+    utc, ct = ("last_updated_utc", "last_updated_ct") if ping is None else ("utc", "ct")
+    return F.struct(at(utc).alias("utc"), at(ct).alias("ct"), at("lon").cast("double").alias("lon"), at("lat").cast("double").alias("lat"))
+
+
 def _suppressed_step(gap: Column, step: Column) -> Column:
     """Step metres with implausible steps set to 0; NULL stays NULL."""
     return (F.when(gap.isNull() | step.isNull(), F.lit(None).cast("double"))
@@ -156,24 +163,26 @@ def stage_pings(base: DataFrame, tz: str = LOCAL_TZ, context: DataFrame | None =
         df = df.select(*BASE_COLUMNS) if cleaned else deduplicate_readings(drop_bad_coordinates(df))
         return df.withColumn("_day", F.to_date("last_updated_ct"))
 
-    rows = prepare(base)
+    # Dealt once by vehicle and day: both the ends of days and the windows start from there, and the log is read once.
+    rows = prepare(base).repartition("bike_id", "_day")
     neighbours = rows
     if context is not None:
         # First/last readings per day ignore repeats, so no de-duplication of the union is needed.
         neighbours = rows.unionByName(prepare(context))
 
-    # First and last reading of every (vehicle, day), then each day's neighbours.
+    # First and last reading of every (vehicle, day), then each day's neighbours.  The join is on an
+    # aggregated vehicle id: its filter of nulls would go down to the log otherwise, and the log be read twice.
     ends = neighbours.groupBy("bike_id", "_day").agg(
-        F.min(_reading()).alias("_first"), F.max(_reading()).alias("_last"))
+        F.max("bike_id").alias("_bike"), F.min(_reading()).alias("_first"), F.max(_reading()).alias("_last"))
     by_day = Window.partitionBy("bike_id").orderBy("_day")
     ends = ends.select(
-        "bike_id", "_day",
+        "_bike", "_day",
         F.lag("_last").over(by_day).alias("_prev_last"),
         F.lead("_first").over(by_day).alias("_next_first"),
-    )
+    ).select(F.col("_bike").alias("bike_id"), "_day", _place(F.col("_prev_last")).alias("_prev_last"), _place(F.col("_next_first")).alias("_next_first"))
 
     w = Window.partitionBy("bike_id", "_day").orderBy("last_updated_utc", *ORDER_TAIL)
-    cur = _reading()
+    cur = _place()
     staged = (
         rows.join(ends, ["bike_id", "_day"], "left")
         .withColumn("_cur", cur)

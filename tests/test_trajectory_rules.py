@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from odoframe.functions.time import utc_instant, utc_text_to_local
 from odoframe.operators import trajectory as tr
 from odoframe.streaming.pings import RAW_PING_SCHEMA
 
@@ -113,3 +114,17 @@ def test_ranks_are_not_renumbered_after_filtering(spark):
             ping("k", 260, 42.0 + 0.0001 + 2 * STEP_LAT), ping("k", 320, 42.0 + 0.0001 + 2 * STEP_LAT)]
     _, trips = run(spark, rows)
     assert [r["bike_trip_rank"] for r in trips.collect()] == [2]
+
+
+def test_staging_reads_the_log_once(spark, sf0001):
+    staged = tr.stage_pings(tr.normalize_pings(spark.read.parquet(f"{sf0001}/pings.parquet")))
+    assert staged.collect()
+    final = staged._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "ReusedExchange" in final and final.count("FileScan parquet") == 1
+
+
+def test_only_texts_of_the_usual_form_are_instants(spark):
+    times = spark.createDataFrame([("2022-11-06 06:30:00",), (None,)], "t string").select(utc_instant("t").cast("long"), utc_text_to_local("t", tr.LOCAL_TZ))
+    assert [tuple(r) for r in times.collect()] == [(1667716200, dt.datetime(2022, 11, 6, 1, 30)), (None, None)]
+    with pytest.raises(Exception, match="2022-11-06T06:30:00"):  # made up: the form of another feed
+        spark.createDataFrame([("2022-11-06T06:30:00",)], "t string").select(utc_instant("t")).collect()
