@@ -165,6 +165,18 @@ def test_bootstrap_does_not_depend_on_how_values_are_dealt(spark, monkeypatch):
     assert resampling.bootstrap_means(df.where("false"), [], "v", 10).count() == 0
 
 
+def test_bootstrap_draws_for_small_groups_whole(spark, monkeypatch):
+    df = spark.range(3000).select((F.col("id") % 300).alias("g"), (F.col("id") * 7 % 31 / 7).alias("v"))
+    small = resampling.bootstrap_means(df, ["g"], "v", 50)
+    whole = sorted(map(repr, small.collect()))
+    # replicates leave Python once a group and are not shuffled
+    final = small._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "MapInPandas" in final and "FlatMapGroupsInPandas" not in final
+    monkeypatch.setattr(resampling, "FEW_VALUES", 0)
+    monkeypatch.setattr(resampling, "VALUES_PER_PIECE", 3)
+    assert whole == sorted(map(repr, resampling.bootstrap_means(df, ["g"], "v", 50).collect()))
+
+
 def test_t_tail_probabilities_of_large_samples():
     t = np.linspace(-12, 12, 1000)
     normal = np.array([math.erfc(abs(x) / math.sqrt(2)) for x in t])
