@@ -120,3 +120,8 @@ def test_a_refresh_leaves_an_unreadable_table_untouched(spark, tmp_path, sf0001)
     with pytest.raises(Exception, match="(?i)parquet"):
         refresh_staged(fleet.base_pings(spark, sf0001), str(tmp_path), dt.date(2022, 11, 10))
     assert [f.name for f in tmp_path.iterdir()] == [part.name] and part.read_text().startswith("deliberately")
+
+
+def test_trips_by_hour_read_the_log_once(spark, sf0001):
+    files = fleet.trip_duration_by_system_hour(spark, sf0001).inputFiles()
+    assert files and not any("pings.parquet" in f for f in files)
