@@ -306,7 +306,7 @@ def dwell_sessions(labelled: DataFrame) -> DataFrame:
 
 
 def aggregate_trips(labelled: DataFrame) -> DataFrame:
-    """One row per (vehicle, trip number): begin, end, seconds, metres and speed.
+    """One row per (vehicle, trip number): begin, end, seconds, metres, speed and the coordinates of the first and last ping.
 
     Metres are summed as decimals, so a trip has the same length however its pings are dealt to tasks and batches.
     """
@@ -323,20 +323,11 @@ def aggregate_trips(labelled: DataFrame) -> DataFrame:
         F.col("_b")["ct"].alias("trip_end_ct"),
         duration.alias("trip_duration_second"),
         F.coalesce(F.col("distance_meter"), F.lit(0.0)).alias("distance_meter"),
+        F.col("_a.lat").alias("begin_lat"), F.col("_a.lon").alias("begin_lon"),
+        F.col("_b.lat").alias("end_lat"), F.col("_b.lon").alias("end_lon"),
     ).withColumn("meters_per_second", safe_ratio(F.col("distance_meter"), F.col("trip_duration_second").cast("double")))
 
 
-def trip_endpoints(labelled: DataFrame) -> DataFrame:
-    """Per (vehicle, trip number): the coordinates of the trip's first and last ping."""
-    reading = F.struct(F.col("last_updated_utc").alias("utc"), *[F.col(c) for c in ORDER_TAIL])
-    ends = (labelled.where(F.col("_trip").isNotNull())
-            .groupBy("bike_id", F.col("_trip").cast("bigint").alias("bike_trip_rank"))
-            .agg(F.min(reading).alias("_a"), F.max(reading).alias("_b")))
-    return ends.select("bike_id", "bike_trip_rank",
-                       F.col("_a.lat").alias("begin_lat"), F.col("_a.lon").alias("begin_lon"),
-                       F.col("_b.lat").alias("end_lat"), F.col("_b.lon").alias("end_lon"))
-
-
 def grid_cell(coord: Column, cell_degrees: str = "0.01") -> Column:
     """South-west corner of the grid cell holding a decimal coordinate (exact decimal arithmetic)."""
     size = F.lit(cell_degrees).cast("decimal(10,6)")

@@ -125,3 +125,8 @@ def test_a_refresh_leaves_an_unreadable_table_untouched(spark, tmp_path, sf0001)
 def test_trips_by_hour_read_the_log_once(spark, sf0001):
     files = fleet.trip_duration_by_system_hour(spark, sf0001).inputFiles()
     assert files and not any("pings.parquet" in f for f in files)
+
+
+def test_trips_between_cells_label_pings_once(spark, sf0001):
+    plan = fleet.trip_origin_destination_cells(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"\bWindow \[", plan)) == 2  # starts so far, within a day and before it
