@@ -56,6 +56,22 @@ def test_shuffles_grow_with_the_table(spark, sf0001, monkeypatch):
         spark.conf.unset(setting) if before is None else spark.conf.set(setting, before)
 
 
+def test_scans_are_split_by_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "SCANNED_BYTES", 2000, raising=False)
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting, None)
+    spark.conf.unset(setting)
+    spark.range(20_000).repartition(40).write.parquet(f"{tmp_path}/numbers.parquet")
+    try:
+        tables.size_shuffles(spark, str(tmp_path), "numbers")
+        assert tables.read_table(spark, str(tmp_path), "numbers").rdd.getNumPartitions() >= 40
+        spark.conf.set(setting, "1m")
+        tables.size_shuffles(spark, str(tmp_path), "numbers")
+        assert spark.conf.get(setting) == "1m"
+    finally:
+        spark.conf.unset(setting) if before is None else spark.conf.set(setting, before)
+
+
 def test_quantiles_of_many_rows_by_coarse_sketches(spark):
     rows = spark.range(200_000, numPartitions=7).select((F.xxhash64("id") % 90_000).alias("v"), (F.col("id") % 10 == 0).alias("g"))
     probs = [0.0, 0.001, 0.3, 0.31, 0.5, 0.999]
